@@ -135,3 +135,158 @@ WRITE_SPLIT_REPORT_SQL = (
 )
 
 WRITE_SINGLE_CSV_SQL = ORDER_REPORT_SQL
+
+LEVEL_COUNTS_BY_DAY_SQL = (
+    EVENTS_CTE
+    + r"SELECT log_date, level, count(*) AS n, count(*) FILTER (WHERE regexp_matches(message, '[\w]+')) AS n_matching "
+    + "FROM ev GROUP BY log_date, level"
+)
+
+LEVEL_COUNTS_BY_HOST_SQL = (
+    EVENTS_CTE
+    + ", c AS (SELECT host, level, count(*) AS n FROM ev GROUP BY host, level) "
+    + "SELECT host, level, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY host) AS share FROM c"
+)
+
+HOURLY_COUNTS_BY_HOST_DAY_SQL = (
+    EVENTS_CTE + "SELECT host, log_date, hour_i AS hour, level, count(*) AS n FROM vev GROUP BY ALL"
+)
+
+LOGGER_LEVEL_COUNTS_SQL = (
+    EVENTS_CTE + "SELECT logger, level, count(*) AS n, max(length(message)) AS max_message_len FROM ev GROUP BY ALL"
+)
+
+THREAD_LEVEL_COUNTS_SQL = EVENTS_CTE + "SELECT thread, level, count(*) AS n FROM ev GROUP BY ALL"
+
+TOP_ERROR_LOGGERS_SQL = (
+    EVENTS_CTE
+    + ", c AS (SELECT logger, count(*) AS n FROM ev WHERE level = 'ERROR' GROUP BY logger), "
+    + "r AS (SELECT CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank, logger, n FROM c) "
+    + "SELECT * FROM r WHERE rank <= 10"
+)
+
+HOURLY_ERROR_SHARE_SQL = (
+    EVENTS_CTE
+    + "SELECT substr(time_text, 1, 2) AS hour, count(*) AS n_events, count(*) FILTER (WHERE level = 'ERROR') AS n_error, "
+    + "CAST(count(*) FILTER (WHERE level = 'ERROR') AS DOUBLE) / count(*) AS error_share FROM ev GROUP BY 1"
+)
+
+BUSIEST_HOUR_PER_HOST_SQL = (
+    EVENTS_CTE
+    + ", c AS (SELECT host, hour_i AS hour, count(*) AS n FROM vev GROUP BY ALL) "
+    + "SELECT host, hour, n FROM c WHERE n = (SELECT max(n) FROM c c2 WHERE c2.host = c.host)"
+)
+
+ERROR_BURST_MINUTES_SQL = (
+    EVENTS_CTE
+    + "SELECT host, log_date, substr(time_text, 1, 5) AS minute, count(*) AS n FROM vev WHERE level = 'ERROR' "
+    + "GROUP BY ALL HAVING count(*) >= 5"
+)
+
+LOGGER_PREFIX_ROLLUP_SQL = (
+    EVENTS_CTE
+    + r""", p AS (
+  SELECT level, list_distinct(list_concat(
+           [array_to_string(string_split(logger, '.')[1:i], '.') FOR i IN range(1, len(string_split(logger, '.')))],
+           [logger])) AS prefixes
+  FROM ev)
+SELECT prefix, level, count(*) AS n FROM (SELECT level, unnest(prefixes) AS prefix FROM p) GROUP BY ALL"""
+)
+
+LEVEL_HOUR_CUBE_SQL = (
+    EVENTS_CTE + "SELECT level, substr(time_text, 1, 2) AS hour, count(*) AS n FROM ev GROUP BY CUBE (level, hour)"
+)
+
+MESSAGE_LENGTH_HISTOGRAM_SQL = (
+    EVENTS_CTE
+    + "SELECT level, CAST(floor(length(message) / 100) * 100 AS BIGINT) AS bucket, count(*) AS n FROM ev GROUP BY ALL"
+)
+
+TOP_LONGEST_MESSAGES_SQL = (
+    EVENTS_CTE
+    + ", r AS (SELECT level, CAST(rank() OVER (PARTITION BY level ORDER BY length(message) DESC) AS INTEGER) AS rank, "
+    + "line_id, CAST(length(message) AS BIGINT) AS message_len FROM ev) SELECT * FROM r WHERE rank <= 5"
+)
+
+DAILY_ERROR_TREND_SQL = (
+    EVENTS_CTE
+    + ", d AS (SELECT log_date, count(*) AS n_events, count(*) FILTER (WHERE level = 'ERROR') AS n_error "
+    + "FROM ev WHERE log_date IS NOT NULL GROUP BY log_date) "
+    + "SELECT log_date, n_events, n_error, lag(n_error) OVER (ORDER BY log_date) AS prev_n_error, "
+    + "n_error - lag(n_error) OVER (ORDER BY log_date) AS change FROM d"
+)
+
+DUPLICATE_LINE_REPORT_SQL = (
+    "SELECT line_id, any_value(file_id) AS file_id, any_value(line_no) AS line_no, count(*) AS copies "
+    + "FROM log_lines GROUP BY line_id HAVING count(*) > 1"
+)
+
+FILE_INGEST_AUDIT_SQL = f"""
+WITH pl AS (
+  SELECT file_id, line_id, count(*) AS rows_n,
+         any_value(regexp_matches(value, '{GRAMMAR_RE2}')) AS is_event,
+         any_value(regexp_extract(value, '{GRAMMAR_RE2}', 1)) AS t
+  FROM log_lines GROUP BY file_id, line_id),
+pf AS (
+  SELECT file_id, sum(rows_n) AS n_rows, count(*) AS n_lines, count(*) FILTER (WHERE is_event) AS n_events,
+         count(*) FILTER (WHERE is_event AND NOT regexp_matches(t, '{VALID_TIME_RE2}')) AS n_invalid_time,
+         min(t) FILTER (WHERE is_event AND regexp_matches(t, '{VALID_TIME_RE2}')) AS first_time,
+         max(t) FILTER (WHERE is_event AND regexp_matches(t, '{VALID_TIME_RE2}')) AS last_time
+  FROM pl GROUP BY file_id)
+SELECT f.file_id, f.path, regexp_matches(regexp_extract(f.path, '[^/]*$'), '^[_.]') AS skipped,
+       CAST(coalesce(n_rows, 0) AS BIGINT) AS n_rows, coalesce(n_lines, 0) AS n_lines,
+       coalesce(n_events, 0) AS n_events, coalesce(n_invalid_time, 0) AS n_invalid_time, first_time, last_time
+FROM log_files f LEFT JOIN pf ON f.file_id = pf.file_id
+"""
+
+OUT_OF_ORDER_LINES_SQL = (
+    EVENTS_CTE
+    + ", o AS (SELECT line_id, file_id, line_no, time_text, max(time_text) OVER (PARTITION BY file_id ORDER BY line_no "
+    + "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM vev) "
+    + "SELECT * FROM o WHERE time_text < prev_max"
+)
+
+LATE_ARRIVALS_SQL = (
+    EVENTS_CTE
+    + ", t AS (SELECT line_id, host, CAST(strptime(CAST(log_date AS VARCHAR) || ' ' || time_text, '%Y-%m-%d %H:%M:%S.%g') "
+    + "AS TIMESTAMP) AS log_time, received_at FROM vev WHERE log_date IS NOT NULL AND received_at IS NOT NULL) "
+    + "SELECT line_id, host, log_time, received_at, "
+    + "CAST(date_diff('microsecond', log_time, received_at) AS DOUBLE) / 1000000.0 AS delay_seconds "
+    + "FROM t WHERE date_diff('microsecond', log_time, received_at) > CAST(24 AS BIGINT) * 3600 * 1000000"
+)
+
+LATE_FILE_DATES_SQL = (
+    "SELECT log_date, count(*) AS n_late, max(arrived_at) AS last_arrival FROM log_files "
+    + "WHERE log_date IS NOT NULL AND NOT regexp_matches(regexp_extract(path, '[^/]*$'), '^[_.]') "
+    + "AND arrived_at > CAST(log_date AS TIMESTAMP) + INTERVAL 1 DAY + INTERVAL 24 HOUR GROUP BY log_date"
+)
+
+MISSING_HOURS_PER_HOST_DAY_SQL = (
+    EVENTS_CTE
+    + ", c AS (SELECT DISTINCT host, log_date, hour_i AS hour FROM vev WHERE log_date IS NOT NULL), "
+    + "g AS (SELECT DISTINCT host, log_date, CAST(h.hour AS INTEGER) AS hour FROM c, range(24) AS h(hour)) "
+    + "SELECT * FROM g EXCEPT SELECT * FROM c"
+)
+
+HOURLY_COUNT_ANOMALIES_SQL = (
+    EVENTS_CTE
+    + """, c AS (SELECT host, log_date, hour_i AS hour, count(*) AS n FROM vev WHERE log_date IS NOT NULL GROUP BY ALL),
+d AS (SELECT DISTINCT host, log_date FROM c),
+g AS (SELECT d.host, d.log_date, CAST(h.hour AS INTEGER) AS hour, coalesce(c.n, 0) AS n
+      FROM d CROSS JOIN range(24) AS h(hour)
+      LEFT JOIN c ON c.host = d.host AND c.log_date = d.log_date AND c.hour = h.hour),
+s AS (SELECT *, avg(n) OVER (PARTITION BY host, hour) AS mean, stddev_pop(n) OVER (PARTITION BY host, hour) AS sd FROM g)
+SELECT host, log_date, hour, n, mean, sd, (n - mean) / sd AS z FROM s WHERE sd > 0 AND abs((n - mean) / sd) >= 2.5"""
+)
+
+INVALID_TIME_EVENTS_SQL = (
+    EVENTS_CTE
+    + f"SELECT line_id, host, time_text, level FROM ev WHERE NOT regexp_matches(time_text, '{VALID_TIME_RE2}')"
+)
+
+UNPARSED_LINE_QUARANTINE_SQL = (
+    EVENTS_CTE
+    + "SELECT line_id, file_id, line_no, value, CASE WHEN regexp_matches(value, '^[ \\t\\r]*$') THEN 'blank' "
+    + "WHEN regexp_matches(value, '^[ \\t]') THEN 'indented' ELSE 'other' END AS reason "
+    + f"FROM coll WHERE NOT regexp_matches(value, '{GRAMMAR_RE2}')"
+)
