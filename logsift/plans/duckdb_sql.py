@@ -290,3 +290,21 @@ UNPARSED_LINE_QUARANTINE_SQL = (
     + "WHEN regexp_matches(value, '^[ \\t]') THEN 'indented' ELSE 'other' END AS reason "
     + f"FROM coll WHERE NOT regexp_matches(value, '{GRAMMAR_RE2}')"
 )
+
+# The five reports of the suite as (report, key, n, position); GROUP_COLS is spliced per variant.
+_SUITE_BODY = r""", m AS (SELECT *, regexp_matches(message, '[\w]+') AS hit,
+       regexp_matches(time_text, '{valid}') AND time_text > '19:55:33.412' AND time_text < '23:50:06.281' AS inside
+  FROM ev),
+j1 AS (SELECT {g} 'job1' AS report, level AS key, count(*) AS n FROM m WHERE hit AND inside GROUP BY ALL),
+j2 AS (SELECT {g} 'job2' AS report, substr(time_text, 1, 2) AS key, count(*) AS n FROM m WHERE hit GROUP BY ALL),
+j3 AS (SELECT {g} 'job3' AS report, level AS key, count(*) AS n FROM m GROUP BY ALL),
+j4 AS (SELECT {g} 'job4' AS report, level AS key, max(length(replace(logger, ' ', ''))) AS n FROM m WHERE hit GROUP BY ALL)
+SELECT *, CAST(NULL AS INTEGER) AS position FROM j1
+UNION ALL SELECT *, NULL FROM j2
+UNION ALL SELECT *, NULL FROM j3
+UNION ALL SELECT *, NULL FROM j4
+UNION ALL SELECT {g} 'job2a', key, n, CAST(row_number() OVER ({p} ORDER BY n DESC, key) AS INTEGER) FROM j2"""
+
+REPORT_SUITE_SQL = EVENTS_CTE + _SUITE_BODY.format(valid=VALID_TIME_RE2, g="", p="")
+
+REPORT_SUITE_BY_DAY_SQL = EVENTS_CTE + _SUITE_BODY.format(valid=VALID_TIME_RE2, g="log_date,", p="PARTITION BY log_date")
