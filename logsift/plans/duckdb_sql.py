@@ -308,3 +308,76 @@ UNION ALL SELECT {g} 'job2a', key, n, CAST(row_number() OVER ({p} ORDER BY n DES
 REPORT_SUITE_SQL = EVENTS_CTE + _SUITE_BODY.format(valid=VALID_TIME_RE2, g="", p="")
 
 REPORT_SUITE_BY_DAY_SQL = EVENTS_CTE + _SUITE_BODY.format(valid=VALID_TIME_RE2, g="log_date,", p="PARTITION BY log_date")
+
+# Saved report lines, parsed: text without one trailing CR, key, count and reason (null when valid).
+REPORT_LINES_CTE = r"""
+WITH p0 AS (
+  SELECT *, regexp_replace(line, '\r$', '') AS text FROM report_lines
+),
+p1 AS (
+  SELECT *, length(text) - length(replace(text, ',', '')) AS commas,
+         CASE WHEN instr(text, ',') > 0 THEN substr(text, instr(text, ',') + 1) END AS after_first,
+         split_part(text, ',', 1) AS key
+  FROM p0
+),
+p AS (
+  SELECT *, CASE WHEN commas = 1 AND regexp_full_match(after_first, '-?[0-9]+') THEN TRY_CAST(after_first AS BIGINT) END AS n,
+         CASE WHEN text = '' THEN 'blank'
+              WHEN instr(text, ',') = 0 OR after_first = '' THEN 'no_count'
+              WHEN commas > 1 THEN 'extra_field'
+              WHEN NOT regexp_full_match(after_first, '-?[0-9]+') OR TRY_CAST(after_first AS BIGINT) IS NULL THEN 'bad_count'
+         END AS reason
+  FROM p1
+),
+bad AS (SELECT DISTINCT run_id, report FROM p WHERE reason IS NOT NULL),
+u AS (SELECT p.* FROM p ANTI JOIN bad USING (run_id, report))
+"""
+
+VALIDATE_SAVED_REPORTS_SQL = (
+    REPORT_LINES_CTE + "SELECT entry_id, run_id, report, line, reason FROM p WHERE reason IS NOT NULL"
+)
+
+READ_SAVED_REPORTS_SQL = REPORT_LINES_CTE + "SELECT run_id, report, part_file, line_no, key, n FROM u"
+
+RANK_SAVED_HOURLY_REPORT_SQL = (
+    REPORT_LINES_CTE
+    + "SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY n DESC, key) AS INTEGER) AS position, "
+    + "key AS hour, n FROM u WHERE report = 'job2'"
+)
+
+MERGE_SAVED_HOURLY_REPORTS_SQL = (
+    REPORT_LINES_CTE
+    + "SELECT CASE WHEN length(key) < 2 THEN lpad(key, 2, '0') ELSE key END AS hour, CAST(sum(n) AS BIGINT) AS n, "
+    + "count(DISTINCT run_id) AS runs FROM u WHERE report = 'job2' GROUP BY 1"
+)
+
+SAVED_REPORT_CONSISTENCY_SQL = (
+    REPORT_LINES_CTE
+    + r""", runs AS (SELECT DISTINCT run_id FROM report_lines),
+exp AS (SELECT run_id, r AS report FROM runs, (VALUES ('job1'), ('job2'), ('job2a'), ('job3'), ('job4')) t(r)),
+c AS (
+  SELECT run_id, 'missing_report' AS "check", report AS detail FROM exp
+  WHERE (run_id, report) NOT IN (SELECT DISTINCT run_id, report FROM report_lines)
+  UNION ALL
+  SELECT a.run_id, 'job1_exceeds_job3', a.key FROM (SELECT * FROM u WHERE report = 'job1') a
+  LEFT JOIN (SELECT * FROM u WHERE report = 'job3') b ON a.run_id = b.run_id AND a.key = b.key
+  WHERE a.n > coalesce(b.n, 0)
+  UNION ALL
+  SELECT run_id, 'hourly_exceeds_total', NULL FROM (
+    SELECT run_id, sum(n) FILTER (WHERE report = 'job2') AS s2, sum(n) FILTER (WHERE report = 'job3') AS s3,
+           count(*) FILTER (WHERE report = 'job2') AS c2
+    FROM u WHERE report IN ('job2', 'job3') GROUP BY run_id) WHERE c2 > 0 AND s2 > coalesce(s3, 0)
+  UNION ALL
+  SELECT run_id, 'ranked_differs', NULL FROM (
+    SELECT run_id FROM u WHERE report IN ('job2', 'job2a') GROUP BY run_id HAVING count(DISTINCT report) = 2) both_r
+  WHERE EXISTS (
+    (SELECT text FROM u WHERE u.run_id = both_r.run_id AND report = 'job2'
+     EXCEPT SELECT text FROM u WHERE u.run_id = both_r.run_id AND report = 'job2a')
+    UNION ALL
+    (SELECT text FROM u WHERE u.run_id = both_r.run_id AND report = 'job2a'
+     EXCEPT SELECT text FROM u WHERE u.run_id = both_r.run_id AND report = 'job2'))
+  UNION ALL
+  SELECT run_id, 'negative_count', report FROM u WHERE n < 0
+)
+SELECT DISTINCT run_id, "check", detail FROM c"""
+)
