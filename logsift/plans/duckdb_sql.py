@@ -381,3 +381,11 @@ c AS (
 )
 SELECT DISTINCT run_id, "check", detail FROM c"""
 )
+
+EVENT_TABLE_BUILD_SQL = (
+    EVENTS_CTE + "SELECT line_id, file_id, host, log_date, line_no, time_text, thread, level, logger, message FROM ev"
+)
+
+INCREMENTAL_EVENT_INGEST_SQL = EVENT_TABLE_BUILD_SQL
+
+DAILY_REPORT_UPSERT_SQL = REPORT_SUITE_BY_DAY_SQL
