@@ -389,3 +389,30 @@ EVENT_TABLE_BUILD_SQL = (
 INCREMENTAL_EVENT_INGEST_SQL = EVENT_TABLE_BUILD_SQL
 
 DAILY_REPORT_UPSERT_SQL = REPORT_SUITE_BY_DAY_SQL
+
+STREAM_LEVEL_COUNTS_SQL = LEVEL_REPORT_SQL
+
+STREAM_HOURLY_COUNTS_BY_DAY_SQL = (
+    EVENTS_CTE + "SELECT log_date, hour_i AS hour, level, count(*) AS n FROM vev WHERE log_date IS NOT NULL GROUP BY ALL"
+)
+
+STREAM_ERROR_ALERTS_SQL = ERROR_BURST_MINUTES_SQL
+
+STREAM_DEDUP_LINES_SQL = "SELECT DISTINCT ON (line_id) line_id, file_id, line_no, value FROM log_lines"
+
+STREAM_EVENT_INGEST_SQL = EVENT_TABLE_BUILD_SQL
+
+STREAM_INGEST_HEALTH_SQL = (
+    EVENTS_CTE
+    + f", h AS (SELECT date_trunc('hour', received_at) AS window_start, count(*) AS n_lines, "
+    + f"count(*) FILTER (WHERE NOT regexp_matches(value, '{GRAMMAR_RE2}')) AS n_unparsed FROM coll "
+    + "WHERE received_at IS NOT NULL GROUP BY 1) "
+    + "SELECT window_start, n_lines, n_unparsed, CAST(n_unparsed AS DOUBLE) / n_lines AS unparsed_share FROM h"
+)
+
+STREAM_HOST_LAST_SEEN_SQL = (
+    "SELECT host, max(received_at) AS last_received_at, count(DISTINCT line_id) AS n_lines "
+    + "FROM log_lines WHERE received_at IS NOT NULL GROUP BY host"
+)
+
+STREAM_REPORT_SUITE_SQL = REPORT_SUITE_SQL
