@@ -7,7 +7,8 @@ into ``(path, line_no, value)`` rows:
   (``_SUCCESS`` markers, uploader leftovers); compressed files are decoded by
   their extension.
 * Lines are split on LF only, so a CRLF file keeps its CR at the end of the
-  value and a leading U+FEFF stays, as in the stored ``log_lines`` table.
+  value, as in the stored ``log_lines`` table. The line reader drops a
+  UTF-8 byte-order mark at the very start of a file.
 * Line numbers are exact and computed without gathering a file in one task:
   each input split numbers its own lines, and a file's splits are offset by
   the running total of the lines in the splits before them.
