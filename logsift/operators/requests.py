@@ -168,7 +168,7 @@ def request_interval_counts(lines: DataFrame, reqs: Sequence[Request]) -> DataFr
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    deduped = union.dropDuplicates(["line_id", "request_id"])
+    deduped = union.distinct()
     return deduped.groupBy("request_id", "level").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -198,7 +198,7 @@ def request_level_distribution(lines: DataFrame, reqs: Sequence[Request]) -> Dat
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    deduped = union.dropDuplicates(["line_id", "request_id"])
+    deduped = union.distinct()
     return deduped.groupBy("request_id", "bucket_ms", "level").agg(
         F.count(F.lit(1)).alias("n"), F.sum("k").cast("long").alias("n_matches")
     )

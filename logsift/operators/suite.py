@@ -46,7 +46,7 @@ def suite_facts(
         inside.alias("inside"),
         first.alias("first"),
         nonspace_length("logger").alias("logger_len"),
-    ).dropDuplicates([*record_key, *group])
+    ).distinct()
 
 
 def suite_rollup(facts: DataFrame, group: Sequence[str] = ()) -> DataFrame:

@@ -52,12 +52,16 @@ def visible_lines(lines: DataFrame, files: DataFrame, file_columns: tuple[str, .
 def one_per_line(df: DataFrame) -> DataFrame:
     """Keep one row per ``line_id``.
 
-    Apply it after narrowing ``df`` to the columns a job needs: copies are
-    identical, so which copy survives does not matter, and the shuffle moves
-    only those columns. Hashing on ``line_id`` spreads rows evenly however
-    skewed hosts, files or levels are.
+    Apply it after narrowing ``df`` to the columns a job needs. Copies of a
+    line are identical rows and every column is computed from the row, so
+    removing duplicate rows leaves exactly one per ``line_id``. Grouping on
+    all columns plans as a hash aggregation with partial de-duplication
+    before the shuffle (a ``dropDuplicates`` on ``line_id`` alone would keep
+    ``first()`` of each string column, which needs a sort-based aggregation).
+    The shuffle hashes rows on all their columns, ``line_id`` among them, so
+    rows spread evenly however skewed hosts, files or levels are.
     """
-    return df.dropDuplicates(["line_id"])
+    return df.distinct()
 
 
 def collection_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
