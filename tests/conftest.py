@@ -59,15 +59,19 @@ FILES_SCHEMA = (
 def make_tables(spark, lines, files=None, day=dt.date(2026, 3, 1)):
     """Build ``log_lines`` and ``log_files`` DataFrames from plain text lines.
 
-    ``lines`` holds texts (file 1, line ids 1..) or ``(line_id, file_id, text)`` tuples.
+    ``lines`` holds texts (file 1, line ids 1..) or ``(line_id, file_id, text)`` tuples;
+    a repeated ``line_id`` is a re-delivered copy of the earlier row.
     """
     rows = []
+    first_position = {}
     for i, item in enumerate(lines, start=1):
         if isinstance(item, str):
             line_id, file_id, text = i, 1, item
         else:
             line_id, file_id, text = item
-        rows.append((line_id, file_id, f"host-{file_id}", i, text, dt.datetime(2026, 3, 1, 12, 0, 0)))
+        # A re-delivery is an exact copy of the row, its line number included.
+        line_no = first_position.setdefault(line_id, i)
+        rows.append((line_id, file_id, f"host-{file_id}", line_no, text, dt.datetime(2026, 3, 1, 12, 0, 0)))
     if files is None:
         ids = sorted({r[1] for r in rows})
         files = [
