@@ -15,8 +15,14 @@ from pyspark.sql import SparkSession
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins
 # and coalesces small shuffle partitions at run time, splits skewed partitions,
 # and the planner broadcasts a join side only when its size statistics are
-# below the threshold.
+# below the threshold. Streaming state (one key per line id for de-duplication)
+# lives in RocksDB on executor disk, not on the JVM heap, and checkpoints only
+# its changes per batch.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
