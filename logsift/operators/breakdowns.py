@@ -155,13 +155,22 @@ def message_length_histogram(events: DataFrame, width: int = 100, dedupe: bool =
 def top_longest_messages(events: DataFrame, k: int = 5, dedupe: bool = True) -> DataFrame:
     """Per level, the events with the ``k`` longest messages, ties kept: ``(level, rank, line_id, message_len)``.
 
-    The rank filter sits directly on the window, so Spark inserts a
-    group-limit before the shuffle and each partition sends at most its own
-    top rows per level, however many events a level holds.
+    Copies of a line share its length, so the dense rank of a length (its
+    place among the distinct lengths of the level) is the same with or
+    without them, and a line of rank ``k`` or better has a dense rank of
+    ``k`` or better. The first window keeps rows of the ``k`` greatest
+    lengths; with its filter directly on the window, Spark limits each
+    partition to those rows before the shuffle. Only the survivors are
+    de-duplicated and ranked, however many events a level holds.
     """
-    rows = _narrow(events, "level", char_length("message").alias("message_len"), dedupe=dedupe)
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    rows = events.select("line_id", "level", char_length("message").alias("message_len"))
     w = Window.partitionBy("level").orderBy(F.desc("message_len"))
-    ranked = rows.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
+    candidates = rows.withColumn("_dense", F.dense_rank().over(w)).where(F.col("_dense") <= k).drop("_dense")
+    if dedupe:
+        candidates = one_per_line(candidates)
+    ranked = candidates.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
     return ranked.select("level", F.col("rank").cast("int").alias("rank"), "line_id", "message_len")
 
 

@@ -161,8 +161,11 @@ def longest_match_messages(events: DataFrame, pattern: str = DEFAULT_PATTERN, de
     """Per level, the events holding the longest instance of ``pattern``; ties kept.
 
     Returns ``(line_id, level, time_text, match_len, message_len)``, message
-    length without U+0020 spaces. The per-level maximum is a small aggregate
-    joined back on ``(level, match_len)``, so no window ever holds a whole level.
+    length without U+0020 spaces. The ``rank == 1`` filter sits directly on
+    the per-level window, so Spark plans a partial group limit before the
+    shuffle: each task forwards only its own longest matches (ties
+    included), and the window per level holds those few rows, never the
+    level's events. Copies of a winning line are removed afterwards.
     """
     scored = events.where(F.col("message").rlike(pattern)).select(
         "line_id",
@@ -171,9 +174,8 @@ def longest_match_messages(events: DataFrame, pattern: str = DEFAULT_PATTERN, de
         longest_match_length("message", pattern).alias("match_len"),
         nonspace_length("message").alias("message_len"),
     )
-    # One row per level: bounded by the four levels of the grammar, safe to broadcast.
-    best = scored.groupBy("level").agg(F.max("match_len").alias("match_len"))
-    winners = scored.join(F.broadcast(best), ["level", "match_len"], "left_semi")
+    w = Window.partitionBy("level").orderBy(F.desc("match_len"))
+    winners = scored.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
     if dedupe:
         winners = one_per_line(winners)
     return winners.select("line_id", "level", "time_text", "match_len", "message_len")

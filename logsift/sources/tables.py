@@ -24,8 +24,26 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_thin_scan(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores.
+
+    One task reads one Parquet row group (or one gzip file), so a table
+    stored as a few large row groups would be parsed by a few cores while
+    the others idle. When the scan yields fewer partitions than the default
+    parallelism, rows are hashed on ``key`` over that many partitions before
+    any per-row work; hashing, unlike round-robin, puts a row in the same
+    place when a task is retried. Large tables have far more splits than
+    cores and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "log_lines")
+    """Delivered lines; a thinly split table is spread over the cores (:func:`spread_thin_scan`)."""
+    return spread_thin_scan(load_table(spark, tables_dir, "log_lines"), "line_id")
 
 
 def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
