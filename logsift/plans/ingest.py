@@ -9,8 +9,9 @@
   commits the run by writing its file list to the manifest. Readers only see
   committed runs, so a run that stopped half-way is invisible and is redone
   identically on restart: no line is lost or stored twice.
-* ``upsert_daily_reports``: keep per-day reports current; each run recomputes
-  only the dates its newly arrived files touch and replaces those dates'
+* ``upsert_daily_reports``: keep per-day reports current; each run
+  aggregates only its newly arrived files, merges that small rollup into
+  the stored rollups of the dates they touch and replaces those dates'
   partitions of the report table.
 
 Files are picked by ``(arrived_at, file_id)`` after the last committed file.
@@ -140,6 +141,9 @@ def incremental_event_ingest(spark: SparkSession, tables_dir: str, state_dir: st
 # --- per-day report upserts -------------------------------------------------
 
 
+ROLLUP_KEYS = ("log_date", "level", "hour", "matches", "inside", "first")
+
+
 def upsert_daily_reports(
     spark: SparkSession,
     tables_dir: str,
@@ -149,40 +153,48 @@ def upsert_daily_reports(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
 ) -> int:
-    """One run: take newly arrived files, recompute the reports of the dates they touch.
-
-    The affected dates' reports are computed from every file of those dates
-    that has arrived so far, then replace those dates' partitions of
-    ``state_dir/reports`` (dynamic partition overwrite), so groups that
-    vanished leave no stale rows and other dates are untouched. Returns the
-    number of files taken (0: up to date).
+    """One run: take newly arrived files and bring the reports of the dates they touch up to date.
+
+    A line and its copies belong to one file, so the suite rollup of one
+    run's files is disjoint from every other run's: rollups merge by adding
+    counts and taking maxima. A run therefore reads only its own files
+    (their ids pushed down to the scan), writes their rollup to
+    ``rollups/ingest_run=N`` (replacing it on a retry), merges it with the
+    earlier runs' rollups of the same dates and replaces those dates'
+    partitions of ``state_dir/reports`` (dynamic partition overwrite), so
+    groups that vanished leave no stale rows and other dates are untouched.
+    The manifest entry commits the run. Work per run grows with the new
+    files, not with the dates they touch. One ``state_dir`` serves one set
+    of ``pattern``, ``start`` and ``end``. Returns the number of files taken
+    (0: up to date).
     """
     check_bounds(start, end)
     files = tables.log_files(spark, tables_dir)
     run, ids = next_files(spark, files, state_dir, files_per_run)
     if not ids:
         return 0
-    manifest = _manifest(spark, state_dir)
-    arrived_ids = files.where(F.col("file_id").isin(ids)).select("file_id")
-    if manifest is not None:
-        arrived_ids = arrived_ids.unionByName(manifest.select("file_id"))
-    # At most files_per_run dates, so the list is bounded.
-    dates = [r["log_date"] for r in files.where(F.col("file_id").isin(ids)).select("log_date").distinct().collect()]
-    on_dates = F.col("log_date").isin([d for d in dates if d is not None])
-    if None in dates:
-        on_dates = on_dates | F.col("log_date").isNull()
-    date_files = files.where(on_dates).join(arrived_ids, "file_id", "left_semi")
-    lines = tables.log_lines(spark, tables_dir).join(date_files.select("file_id"), "file_id", "left_semi")
-    events = parse_lines(visible_lines(lines, date_files, ("log_date",)))
+    run_files = files.where(F.col("file_id").isin(ids))
+    lines = tables.log_lines(spark, tables_dir).where(F.col("file_id").isin(ids))
+    events = parse_lines(visible_lines(lines, run_files, ("log_date",)))
     facts = suite_facts(events, F.col("message").rlike(pattern), inside_interval(start, end), group=("log_date",))
-    reports = suite_reports(suite_rollup(facts, ("log_date",)), ("log_date",))
+    _run_partition(suite_rollup(facts, ("log_date",)), f"{state_dir}/rollups", run)
+    # Runs are numbered after the last committed one, so every earlier run is committed.
+    rollups = spark.read.parquet(f"{state_dir}/rollups").where(F.col("ingest_run") <= run)
+    # The dates of at most files_per_run files: a bounded list, safe to broadcast.
+    dates = rollups.where(F.col("ingest_run") == run).select(F.col("log_date").alias("_date")).distinct()
+    touched = rollups.join(F.broadcast(dates), F.col("log_date").eqNullSafe(F.col("_date")), "left_semi")
+    merged = touched.groupBy(*ROLLUP_KEYS).agg(
+        F.sum("n").cast("long").alias("n"), F.max("max_len").cast("long").alias("max_len")
+    )
+    reports = suite_reports(merged, ("log_date",))
     (
         reports.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_date")
         .parquet(f"{state_dir}/reports")
     )
-    _run_partition(files.where(F.col("file_id").isin(ids)).select("file_id", "arrived_at"), f"{state_dir}/manifest", run)
+    # Commit point: the run counts as done once its file list is in the manifest.
+    _run_partition(run_files.select("file_id", "arrived_at"), f"{state_dir}/manifest", run)
     return len(ids)
 
 

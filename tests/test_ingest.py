@@ -53,3 +53,25 @@ def test_daily_upserts_equal_reports_by_day_and_reruns_change_nothing(spark, fol
     assert before == _rows(suite.report_suite_by_day(spark, folder))
     assert ingest.upsert_daily_reports(spark, folder, state, files_per_run=6) == 0
     assert _rows(spark.read.parquet(f"{state}/reports").select(*table.columns)) == before
+
+
+def test_daily_upsert_run_stopped_before_its_commit_is_redone_without_double_counting(
+    spark, folder, tmp_path, monkeypatch
+):
+    state = str(tmp_path / "daily-stopped")
+    assert ingest.upsert_daily_reports(spark, folder, state, files_per_run=9) == 9
+    real = ingest._run_partition
+
+    def stop_at_commit(df, path, run):
+        if path.endswith("/manifest"):
+            raise RuntimeError("stopped before the commit")
+        real(df, path, run)
+
+    monkeypatch.setattr(ingest, "_run_partition", stop_at_commit)
+    with pytest.raises(RuntimeError):
+        ingest.upsert_daily_reports(spark, folder, state, files_per_run=9)
+    monkeypatch.setattr(ingest, "_run_partition", real)
+    while ingest.upsert_daily_reports(spark, folder, state, files_per_run=4):
+        pass
+    table = spark.read.parquet(f"{state}/reports").select("log_date", "report", "key", "n", "position")
+    assert _rows(table) == _rows(suite.report_suite_by_day(spark, folder))
