@@ -47,10 +47,15 @@ def events_of(
 ) -> DataFrame:
     """Parsed events of the collection, one row per delivered copy.
 
-    Call :func:`~logsift.sources.collection.one_per_line` (or count distinct
-    ``line_id``) after narrowing to the needed columns.
+    Lines are parsed before ``log_files`` is joined. When the file table is
+    too large to broadcast, the join shuffles both sides on ``file_id``; it
+    then moves only event lines and the parsed columns a job keeps, never
+    the raw text. Call :func:`~logsift.sources.collection.one_per_line` (or
+    count distinct ``line_id``) after narrowing to the needed columns.
     """
-    return parse_lines(visible_lines(lines, files, file_columns), grammar)
+    parsed = visible_lines(parse_lines(lines, grammar), files, file_columns)
+    fields = [c for c in parsed.columns if c not in EVENT_FIELDS]
+    return parsed.select(*fields, *EVENT_FIELDS)
 
 
 def parse_logs(lines: DataFrame, files: DataFrame, grammar: str = LOG_GRAMMAR) -> DataFrame:

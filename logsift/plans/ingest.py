@@ -38,8 +38,8 @@ EVENT_COLUMNS = ("line_id", "file_id", "host", "log_date", "line_no", *EVENT_FIE
 
 def event_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per event line with its host and log date (copies removed)."""
-    coll = visible_lines(lines, files, ("log_date",))
-    return one_per_line(parse_lines(coll.select("line_id", "file_id", "host", "log_date", "line_no", "value")).select(*EVENT_COLUMNS))
+    parsed = parse_lines(lines.select("line_id", "file_id", "host", "line_no", "value"))
+    return one_per_line(visible_lines(parsed, files, ("log_date",)).select(*EVENT_COLUMNS))
 
 
 def quarantine_rows(lines: DataFrame, files: DataFrame) -> DataFrame:

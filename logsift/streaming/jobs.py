@@ -78,7 +78,8 @@ def latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str)
 
 
 def _events(stream: DataFrame, files: DataFrame, file_columns: tuple[str, ...] = ()) -> DataFrame:
-    return parse_lines(visible_lines(stream, files, file_columns))
+    """Events of the streamed lines; parsed before the file join, so the join moves no raw text."""
+    return visible_lines(parse_lines(stream), files, file_columns)
 
 
 # --- the jobs ----------------------------------------------------------------
