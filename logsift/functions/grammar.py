@@ -76,6 +76,23 @@ def millis_of_day(time_text: Column | str = "time_text") -> Column:
     )
 
 
+def time_text_of_millis(ms: Column | str) -> Column:
+    """``HH:mm:ss.SSS`` text of a millisecond of the day; the inverse of :func:`millis_of_day` on valid times.
+
+    Aggregating valid times as these fixed-width numbers and formatting the
+    result keeps Spark's hash aggregation, which a minimum or maximum of
+    text would turn into a sort-based one.
+    """
+    m = F.col(ms) if isinstance(ms, str) else ms
+    return F.format_string(
+        "%02d:%02d:%02d.%03d",
+        (m / 3_600_000).cast("int"),
+        (m % 3_600_000 / 60_000).cast("int"),
+        (m % 60_000 / 1_000).cast("int"),
+        (m % 1_000).cast("int"),
+    )
+
+
 def nonspace_length(c: Column | str) -> Column:
     """Length in code points after removing U+0020 spaces (tabs still count)."""
     return F.length(F.replace(c, F.lit(" "), F.lit(""))).cast("long")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.grammar import LOG_GRAMMAR, hour_int, valid_time
+from logsift.functions.grammar import LOG_GRAMMAR, hour_int, millis_of_day, time_text_of_millis, valid_time
 from logsift.sources.collection import hidden_path, one_per_line
 
 
@@ -50,29 +50,34 @@ def invalid_time_events(events: DataFrame, dedupe: bool = True) -> DataFrame:
 def file_ingest_audit(lines: DataFrame, files: DataFrame, grammar: str = LOG_GRAMMAR) -> DataFrame:
     """Per listed file: rows, distinct lines, events, invalid times and the valid time range.
 
-    Lines are first reduced to one row per ``(file_id, line_id)`` carrying
-    their copy count, then summed per file; both steps aggregate partially
-    before shuffling. Empty and hidden files appear with zero counts.
+    Lines are first reduced to one row per line carrying its copy count
+    (copies are identical, so their parsed attributes are part of the
+    grouping key), then summed per file. Valid times are aggregated as
+    milliseconds of the day, so both steps are hash aggregations that
+    combine partially before shuffling. Empty and hidden files appear with
+    zero counts.
     """
     time_text = F.regexp_extract("value", grammar, 1)
+    is_event = F.col("value").rlike(grammar)
+    good = is_event & valid_time(time_text)
     per_line = (
         lines.select(
             "file_id",
             "line_id",
-            F.col("value").rlike(grammar).alias("is_event"),
-            time_text.alias("time_text"),
+            is_event.alias("is_event"),
+            (is_event & ~valid_time(time_text)).alias("bad_time"),
+            F.when(good, millis_of_day(time_text)).alias("ms"),
         )
-        .groupBy("file_id", "line_id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.first("is_event").alias("is_event"), F.first("time_text").alias("t"))
+        .groupBy("file_id", "line_id", "is_event", "bad_time", "ms")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
-    good = F.col("is_event") & valid_time("t")
     per_file = per_line.groupBy("file_id").agg(
         F.sum("rows").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if("is_event").cast("long").alias("n_events"),
-        F.count_if(F.col("is_event") & ~valid_time("t")).cast("long").alias("n_invalid_time"),
-        F.min(F.when(good, F.col("t"))).alias("first_time"),
-        F.max(F.when(good, F.col("t"))).alias("last_time"),
+        F.count_if("bad_time").cast("long").alias("n_invalid_time"),
+        F.min("ms").alias("first_ms"),
+        F.max("ms").alias("last_ms"),
     )
     out = files.select("file_id", "path", hidden_path("path").alias("skipped")).join(per_file, "file_id", "left")
     zero = F.lit(0).cast("long")
@@ -81,8 +86,8 @@ def file_ingest_audit(lines: DataFrame, files: DataFrame, grammar: str = LOG_GRA
         "path",
         "skipped",
         *[F.coalesce(c, zero).alias(c) for c in ("n_rows", "n_lines", "n_events", "n_invalid_time")],
-        "first_time",
-        "last_time",
+        F.when(F.col("first_ms").isNotNull(), time_text_of_millis("first_ms")).alias("first_time"),
+        F.when(F.col("last_ms").isNotNull(), time_text_of_millis("last_ms")).alias("last_time"),
     )
 
 
@@ -93,21 +98,23 @@ def out_of_order_lines(events: DataFrame, chunk_lines: int = 65_536, dedupe: boo
     smaller ``line_no``. A running maximum per file would put a whole file in
     one task, so files are cut into chunks of ``chunk_lines`` line numbers:
     each chunk's maximum is carried forward over the (few) chunk rows, and
-    the running maximum inside a chunk starts from that carry.
+    the running maximum inside a chunk starts from that carry. Times are
+    compared as milliseconds of the day (valid times only), so the chunk
+    maxima are a hash aggregation.
     """
     rows = events.where(valid_time()).select("line_id", "file_id", "line_no", "time_text")
     if dedupe:
         rows = one_per_line(rows)
-    rows = rows.withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
-    chunk_max = rows.groupBy("file_id", "chunk").agg(F.max("time_text").alias("chunk_max"))
+    rows = rows.withColumn("chunk", F.floor(F.col("line_no") / chunk_lines)).withColumn("ms", millis_of_day())
+    chunk_max = rows.groupBy("file_id", "chunk").agg(F.max("ms").alias("chunk_max"))
     before = Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_max.select("file_id", "chunk", F.max("chunk_max").over(before).alias("carry"))
     within = Window.partitionBy("file_id", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     scored = rows.join(carry, ["file_id", "chunk"], "left").withColumn(
-        "prev_max", F.greatest(F.col("carry"), F.max("time_text").over(within))
+        "prev_ms", F.greatest(F.col("carry"), F.max("ms").over(within))
     )
-    return scored.where(F.col("time_text") < F.col("prev_max")).select(
-        "line_id", "file_id", "line_no", "time_text", "prev_max"
+    return scored.where(F.col("ms") < F.col("prev_ms")).select(
+        "line_id", "file_id", "line_no", "time_text", time_text_of_millis("prev_ms").alias("prev_max")
     )
 
 
