@@ -80,10 +80,14 @@ def approx_frequent_messages(events: DataFrame, support: float = 0.01, dedupe: b
     # One row per level: bounded by the level domain.
     frequent = counts.join(F.broadcast(totals), "level").where(F.col("n_est") >= F.col("total") * support)
     keys = frequent.select("level", "h")
-    # At most 1 / support rows per level, so the broadcast is bounded.
+    # At most 1 / support rows per level, so the broadcast is bounded. The
+    # rows of one hash share their text (a collision aside), so the distinct
+    # collapses them map-side in a hash aggregation and the text minimum,
+    # a sort-based aggregation, sees about one row per frequent message.
     texts = (
         events.select("level", "message", F.xxhash64("message").alias("h"))
         .join(F.broadcast(keys), ["level", "h"], "left_semi")
+        .distinct()
         .groupBy("level", "h")
         .agg(F.min("message").alias("message"))
     )

@@ -9,9 +9,11 @@ into ``(path, line_no, value)`` rows:
 * Lines are split on LF only, so a CRLF file keeps its CR at the end of the
   value, as in the stored ``log_lines`` table. The line reader drops a
   UTF-8 byte-order mark at the very start of a file.
-* Line numbers are exact and computed without gathering a file in one task:
-  each input split numbers its own lines, and a file's splits are offset by
-  the running total of the lines in the splits before them.
+* Line numbers are exact and computed without moving the text: every
+  split is read by one task in order, so ``monotonically_increasing_id``
+  numbers a split's rows consecutively. One small row per split (its first
+  id and row count) gives, with the running total of the earlier splits of
+  its file, the offset from an id to a line number.
 """
 
 from __future__ import annotations
@@ -19,9 +21,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsift.session import scratch_root
 
-def read_log_directory(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Every line of every visible file under ``path``: ``(path, line_no, value)``."""
+# Splits whose offsets are broadcast at most; beyond it the offsets are joined by a shuffle.
+MAX_BROADCAST_SPLITS = 200_000
+
+
+def read_log_directory(
+    spark: SparkSession, path: str, recursive: bool = True, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
+) -> DataFrame:
+    """Every line of every visible file under ``path``: ``(path, line_no, value)``.
+
+    The per-split offsets are checkpointed to the session's shared checkpoint
+    folder (one pass over the files) and counted. The scan that returns the
+    lines joins them by a broadcast while there are at most
+    ``max_broadcast_splits`` of them, so the text is never shuffled.
+    """
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
@@ -31,14 +46,24 @@ def read_log_directory(spark: SparkSession, path: str, recursive: bool = True) -
         F.monotonically_increasing_id().alias("seq"),
         "value",
     )
-    # One split is at most one task's input, so this window never outgrows a task.
-    in_split = raw.withColumn("pos", F.row_number().over(Window.partitionBy("path", "block").orderBy("seq")))
-    sizes = in_split.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"))
+    splits = raw.groupBy("path", "block").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("path", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return in_split.join(offsets, ["path", "block"]).select(
-        "path", (F.col("offset") + F.col("pos")).cast("long").alias("line_no"), "value"
+    lines_before = F.coalesce(F.sum("n").over(before), F.lit(0))
+    offsets = splits.select(
+        "path", "block", "first_seq", "n", (lines_before - F.col("first_seq") + F.lit(1)).alias("base")
+    )
+    scratch_root(spark)
+    offsets = offsets.checkpoint(eager=True)
+    if offsets.count() <= max_broadcast_splits:
+        offsets = F.broadcast(offsets)
+    # The returned lines are computed later. Should the splits differ by then
+    # (other split settings, changed files), a row misses its split or falls
+    # outside the split's id range, and the job fails instead of numbering wrongly.
+    known = F.col("seq").between(F.col("first_seq"), F.col("first_seq") + F.col("n") - 1)
+    line_no = F.when(F.coalesce(known, F.lit(False)), F.col("seq") + F.col("base")).otherwise(
+        F.raise_error(F.lit(f"input splits of {path} changed after their line offsets were computed"))
     )
+    return raw.join(offsets, ["path", "block"], "left").select("path", line_no.cast("long").alias("line_no"), "value")
 
 
 def log_date_from_path(path) -> F.Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logsift.sources.logdir import log_date_from_path, read_log_directory
@@ -66,3 +67,15 @@ def test_log_date_from_path(spark):
         None,
         None,
     ]
+
+
+def test_changed_splits_fail_instead_of_misnumbering(spark, scratch):
+    root = os.path.join(scratch, "resplit")
+    _write(f"{root}/app.2026-03-01.0.log", "".join(f"line {i}\n" for i in range(1, 5001)).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_log_directory(spark, root)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(Exception, match="changed after their line offsets"):
+        df.where(F.col("line_no") < 0).count()
