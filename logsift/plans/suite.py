@@ -17,18 +17,13 @@ from logsift.functions.grammar import DEFAULT_END, DEFAULT_PATTERN, DEFAULT_STAR
 from logsift.operators import requests as rq
 from logsift.operators.events import events_of
 from logsift.operators.suite import suite_facts, suite_reports, suite_rollup, write_suite
-from logsift.session import fresh_dir, refuse_existing, scratch_root
+from logsift.session import checkpointed, fresh_dir, refuse_existing
 from logsift.sources import tables
 from logsift.sources.collection import visible_lines
 
 log = logging.getLogger(__name__)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def report_suite(
     spark: SparkSession,
     tables_dir: str,
@@ -47,7 +42,7 @@ def report_suite(
     refuse_existing(spark, out_dir)
     ev = events_of(tables.log_lines(spark, tables_dir), tables.log_files(spark, tables_dir))
     facts = suite_facts(ev, F.col("message").rlike(pattern), inside_interval(start, end))
-    rollup = _checkpointed(suite_rollup(facts))
+    rollup = checkpointed(suite_rollup(facts))
     reports = suite_reports(rollup)
     write_suite(reports, out_dir)
     return reports
@@ -71,7 +66,7 @@ def report_suite_by_day(
     refuse_existing(spark, out_dir)
     ev = events_of(tables.log_lines(spark, tables_dir), tables.log_files(spark, tables_dir), ("log_date",))
     facts = suite_facts(ev, F.col("message").rlike(pattern), inside_interval(start, end), group=("log_date",))
-    rollup = _checkpointed(suite_rollup(facts, ("log_date",)))
+    rollup = checkpointed(suite_rollup(facts, ("log_date",)))
     reports = suite_reports(rollup, ("log_date",))
     write_suite(reports, out_dir, ("log_date",))
     return reports
@@ -111,7 +106,7 @@ def report_suite_by_request(spark: SparkSession, tables_dir: str, reports_root:
         return spark.createDataFrame([], "request_id long, report string, key string, n long, position int")
     root = reports_root or fresh_dir(spark, "requests")
     facts = rq.request_suite_facts(_collection(spark, tables_dir), reqs)
-    rollup = _checkpointed(suite_rollup(facts, ("request_id",)))
+    rollup = checkpointed(suite_rollup(facts, ("request_id",)))
     reports = suite_reports(rollup, ("request_id",))
     for req in reqs:
         target = f"{root.rstrip('/')}/{req.out_dir.lstrip('/')}"

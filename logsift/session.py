@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins
 # and coalesces small shuffle partitions at run time, splits skewed partitions,
@@ -62,6 +62,17 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder now, with its lineage cut.
+
+    For small aggregates that several later steps read: they are computed
+    from the events once, and a lost executor costs re-reading the written
+    rows, not recomputing them.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder under :func:`scratch_root`."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
