@@ -40,6 +40,19 @@ def level_counts_by_host(events: DataFrame, dedupe: bool = True) -> DataFrame:
     return counts.select("host", "level", "n", (F.col("n") / total).cast("double").alias("share"))
 
 
+def level_counts_by_service(events: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Events per service and level with the level's share of the service: ``(service, level, n, share)``.
+
+    ``events`` carries ``service`` from its file; lines of files missing
+    from ``log_files`` form the null service.
+    """
+    counts = _narrow(events, "service", "level", dedupe=dedupe).groupBy("service", "level").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    total = F.sum("n").over(Window.partitionBy("service"))
+    return counts.select("service", "level", "n", (F.col("n") / total).cast("double").alias("share"))
+
+
 def hourly_counts_by_host_day(events: DataFrame, dedupe: bool = True) -> DataFrame:
     """Events per host, log date, hour (int) and level, valid times only."""
     rows = _narrow(

@@ -13,7 +13,7 @@ from logsift.operators import breakdowns as bd
 from logsift.operators import quality as qa
 from logsift.operators.events import events_of
 from logsift.sources import tables
-from logsift.sources.collection import visible_lines, one_per_line
+from logsift.sources.collection import one_per_line, service_name, visible_lines
 
 
 def _events(spark: SparkSession, tables_dir: str, *file_columns: str) -> DataFrame:
@@ -28,6 +28,17 @@ def level_counts_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.level_counts_by_host(_events(spark, tables_dir))
 
 
+def level_counts_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per service (from the file name) and level.
+
+    The service is derived on the file table before the join, so the join
+    carries a short name rather than the path.
+    """
+    files = tables.log_files(spark, tables_dir)
+    files = files.withColumn("service", service_name("path"))
+    return bd.level_counts_by_service(events_of(tables.log_lines(spark, tables_dir), files, ("service",)))
+
+
 def hourly_counts_by_host_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.hourly_counts_by_host_day(_events(spark, tables_dir, "log_date"))
 

@@ -148,6 +148,13 @@ LEVEL_COUNTS_BY_HOST_SQL = (
     + "SELECT host, level, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY host) AS share FROM c"
 )
 
+LEVEL_COUNTS_BY_SERVICE_SQL = (
+    EVENTS_CTE
+    + ", c AS (SELECT regexp_extract(regexp_extract(path, '[^/]*$'), '^[^.]*') AS service, level, count(*) AS n "
+    + "FROM ev GROUP BY ALL) "
+    + "SELECT service, level, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY service) AS share FROM c"
+)
+
 HOURLY_COUNTS_BY_HOST_DAY_SQL = (
     EVENTS_CTE + "SELECT host, log_date, hour_i AS hour, level, count(*) AS n FROM vev GROUP BY ALL"
 )

@@ -24,6 +24,14 @@ def hidden_path(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1).rlike(r"^[_.]")
 
 
+def service_name(path: Column | str) -> Column:
+    """The service of a log file: its file name up to the first '.'.
+
+    Log files are named ``<service>.<date>.<n>.log[.gz]`` or ``<service>.log``.
+    """
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1)
+
+
 def visible_lines(lines: DataFrame, files: DataFrame, file_columns: tuple[str, ...] = ()) -> DataFrame:
     """Lines that are not in hidden files, with ``file_columns`` from ``log_files``.
 

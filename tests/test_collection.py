@@ -72,3 +72,11 @@ def test_parse_all_records_with_standard_grammar_equals_parse_logs(spark):
     a = {(r.line_id, r.message) for r in parse_all_records(lines, files, LOG_GRAMMAR).collect()}
     b = {(r.line_id, r.message) for r in parse_logs(lines, files).collect()}
     assert a == b
+
+
+def test_service_name_of_dated_undated_and_compressed_files(spark):
+    from logsift.sources.collection import service_name
+
+    paths = ["/srv/logs/h/orders.2026-03-01.0.log", "/srv/logs/h/billing.log.gz", "/srv/logs/edge/gateway.2026-03-11.00000.log", None]
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    assert [r.s for r in df.select(service_name("p").alias("s")).collect()] == ["orders", "billing", "gateway", None]

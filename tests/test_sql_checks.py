@@ -33,6 +33,7 @@ CASES = {
     "write_single_csv": (reports.write_single_csv, sql.WRITE_SINGLE_CSV_SQL),
     "level_counts_by_day": (analysis.level_counts_by_day, sql.LEVEL_COUNTS_BY_DAY_SQL),
     "level_counts_by_host": (analysis.level_counts_by_host, sql.LEVEL_COUNTS_BY_HOST_SQL),
+    "level_counts_by_service": (analysis.level_counts_by_service, sql.LEVEL_COUNTS_BY_SERVICE_SQL),
     "hourly_counts_by_host_day": (analysis.hourly_counts_by_host_day, sql.HOURLY_COUNTS_BY_HOST_DAY_SQL),
     "logger_level_counts": (analysis.logger_level_counts, sql.LOGGER_LEVEL_COUNTS_SQL),
     "thread_level_counts": (analysis.thread_level_counts, sql.THREAD_LEVEL_COUNTS_SQL),
