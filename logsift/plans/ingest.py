@@ -14,15 +14,17 @@
   the stored rollups of the dates they touch and replaces those dates'
   partitions of the report table.
 
-Files are picked by ``(arrived_at, file_id)`` after the last committed file.
-A run takes at most ``files_per_run`` files; their ids are pushed down to
-the Parquet scan as a literal list, so a run reads only the row groups of
-its files.
+Files are picked by ``(arrived_at, file_id)`` after the last committed file,
+up to an arrival time (``until``) or a number of files (``files_per_run``).
+A run is a range of that order, so no list of file ids passes through the
+driver; the range of the run's file ids is pushed down to the Parquet scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.grammar import DEFAULT_END, DEFAULT_PATTERN, DEFAULT_START, EVENT_FIELDS, check_bounds, inside_interval
@@ -69,26 +71,75 @@ def _manifest(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def next_files(spark: SparkSession, files: DataFrame, state_dir: str, files_per_run: int) -> tuple[int, list[int]]:
-    """The next run number and the ids of the files it ingests, in arrival order.
+# A run's file list is broadcast to its lines while it holds at most this many
+# files (about 16 bytes each); a larger run joins its lines by a shuffle.
+MAX_BROADCAST_RUN_FILES = 2_000_000
+
+FILE_ORDER = ("arrived_at", "file_id")
 
-    Only the (at most ``files_per_run``) chosen ids reach the driver; the
-    ordering is a distributed top-k over the files after the last commit.
+
+def _after(mark) -> Column:
+    """Files that come after ``mark`` in ``(arrived_at, file_id)`` order."""
+    return (F.col("arrived_at") > F.lit(mark["arrived_at"])) | (
+        (F.col("arrived_at") == F.lit(mark["arrived_at"])) & (F.col("file_id") > F.lit(mark["file_id"]))
+    )
+
+
+def next_run(
+    spark: SparkSession,
+    files: DataFrame,
+    state_dir: str,
+    files_per_run: int | None = None,
+    until: dt.datetime | None = None,
+) -> tuple[int, DataFrame | None]:
+    """The next run number and its file list, or ``None`` when no file is pending.
+
+    Pending files come after the last committed file in arrival order; with
+    ``until`` only those that arrived before it, with ``files_per_run`` at
+    most that many (a top-k over two small columns). The run is a range of
+    the arrival order, so no file id passes through the driver: only the
+    range's upper end does. Its file list is written to
+    ``state_dir/staged/ingest_run=N`` (replacing an earlier attempt) and read
+    back, so the events and the manifest entry of a run cover the same files
+    even while new files are being listed.
     """
     manifest = _manifest(spark, state_dir)
-    pending = files
-    run = 1
+    pending, run = files, 1
     if manifest is not None:
-        last = manifest.agg(F.max("ingest_run").alias("r"), F.max(F.struct("arrived_at", "file_id")).alias("m")).first()
+        last = manifest.agg(F.max("ingest_run").alias("r"), F.max(F.struct(*FILE_ORDER)).alias("m")).first()
         if last["r"] is not None:
             run = last["r"] + 1
-            mark = last["m"]
-            after = (F.col("arrived_at") > F.lit(mark["arrived_at"])) | (
-                (F.col("arrived_at") == F.lit(mark["arrived_at"])) & (F.col("file_id") > F.lit(mark["file_id"]))
-            )
-            pending = files.where(after)
-    chosen = pending.select("file_id", "arrived_at").orderBy("arrived_at", "file_id").limit(files_per_run).collect()
-    return run, [r["file_id"] for r in chosen]
+            pending = files.where(_after(last["m"]))
+    if until is not None:
+        pending = pending.where(F.col("arrived_at") < F.lit(until))
+    keys = pending.select(F.struct(*FILE_ORDER).alias("k"))
+    if files_per_run is not None:
+        keys = keys.orderBy("k").limit(files_per_run)
+    mark = keys.agg(F.max("k").alias("m")).first()["m"]
+    if mark is None:
+        return run, None
+    chosen = pending.where(~_after(mark)).select("file_id", "path", "host", "log_date", "arrived_at")
+    staged = f"{state_dir}/staged/ingest_run={run}"
+    chosen.write.mode("overwrite").parquet(staged)
+    return run, spark.read.parquet(staged)
+
+
+def run_lines(spark: SparkSession, tables_dir: str, run_files: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The lines a run reads, its visible files' ``(file_id, log_date)``, and its file count.
+
+    The range of the run's file ids is pushed down to the Parquet scan, which
+    skips row groups outside it; the join with the run's files then keeps
+    exactly their lines. The file side is broadcast while the counted number
+    of files is within :data:`MAX_BROADCAST_RUN_FILES`.
+    """
+    stats = run_files.agg(
+        F.min("file_id").alias("lo"), F.max("file_id").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
+    lines = tables.log_lines(spark, tables_dir).where(F.col("file_id").between(stats["lo"], stats["hi"]))
+    meta = run_files.where(~hidden_path("path")).select("file_id", "log_date")
+    if stats["n"] <= MAX_BROADCAST_RUN_FILES:
+        meta = F.broadcast(meta)
+    return lines, meta, stats["n"]
 
 
 def _run_partition(df: DataFrame, path: str, run: int) -> None:
@@ -96,19 +147,45 @@ def _run_partition(df: DataFrame, path: str, run: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/ingest_run={run}")
 
 
-def ingest_increment(spark: SparkSession, tables_dir: str, state_dir: str, files_per_run: int = 1000) -> int:
-    """Ingest the next files by arrival; returns how many files the run took (0: up to date)."""
-    files = tables.log_files(spark, tables_dir)
-    run, ids = next_files(spark, files, state_dir, files_per_run)
-    if not ids:
+def ingest_increment(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str,
+    files_per_run: int | None = None,
+    until: dt.datetime | None = None,
+) -> int:
+    """Ingest the next files by arrival; returns how many files the run took (0: up to date).
+
+    Lines are parsed before they meet the run's files, so the join carries
+    parsed columns; non-event lines go to the quarantine.
+    """
+    run, run_files = next_run(spark, tables.log_files(spark, tables_dir), state_dir, files_per_run, until)
+    if run_files is None:
         return 0
-    lines = tables.log_lines(spark, tables_dir).where(F.col("file_id").isin(ids))
-    run_files = files.where(F.col("file_id").isin(ids))
-    _run_partition(event_rows(lines, run_files), f"{state_dir}/events", run)
-    _run_partition(quarantine_rows(lines, run_files), f"{state_dir}/quarantine", run)
+    lines, meta, n = run_lines(spark, tables_dir, run_files)
+    parsed = parse_lines(lines.select("line_id", "file_id", "host", "line_no", "value"))
+    events = one_per_line(parsed.join(meta, "file_id").select(*EVENT_COLUMNS))
+    quarantine = one_per_line(unparsed_lines(lines.join(meta.select("file_id"), "file_id", "left_semi")))
+    _run_partition(events, f"{state_dir}/events", run)
+    _run_partition(quarantine, f"{state_dir}/quarantine", run)
     # Commit point: the run becomes visible once its file list is in the manifest.
-    _run_partition(run_files.select("file_id", "arrived_at", hidden_path("path").alias("skipped")), f"{state_dir}/manifest", run)
-    return len(ids)
+    _run_partition(
+        run_files.select("file_id", "arrived_at", hidden_path("path").alias("skipped")), f"{state_dir}/manifest", run
+    )
+    return n
+
+
+def arrival_cuts(files: DataFrame, runs: int) -> list[dt.datetime]:
+    """Up to ``runs - 1`` arrival times that split the files into about equal runs.
+
+    Approximate quantiles of ``arrived_at``: one small row reaches the
+    driver whatever the number of files.
+    """
+    if runs < 2:
+        return []
+    fractions = [i / runs for i in range(1, runs)]
+    row = files.agg(F.percentile_approx("arrived_at", fractions, 10_000).alias("q")).first()
+    return sorted(set(row["q"] or []))
 
 
 def committed(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
@@ -122,20 +199,31 @@ def committed(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
 
 
 def ingest_until_current(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_run: int = 1000
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    files_per_run: int | None = None,
+    cuts: list[dt.datetime] | None = None,
 ) -> DataFrame:
-    """Run increments until every arrived file is ingested; return the committed event table."""
+    """Run increments until every arrived file is ingested; return the committed event table.
+
+    ``cuts`` are arrival times at which runs end (runs never straddle one);
+    ``files_per_run`` caps a run's files.
+    """
     state_dir = state_dir or fresh_dir(spark, "ingest")
-    while ingest_increment(spark, tables_dir, state_dir, files_per_run):
-        pass
+    for until in [*(cuts or []), None]:
+        # Without a file cap one run takes every file pending before the cut.
+        while ingest_increment(spark, tables_dir, state_dir, files_per_run, until) and files_per_run is not None:
+            pass
     if not path_exists(spark, f"{state_dir}/events"):
         return spark.createDataFrame([], parse_lines(tables.log_lines(spark, tables_dir)).select(*EVENT_COLUMNS).schema)
     return committed(spark, state_dir, "events").select(*EVENT_COLUMNS)
 
 
 def incremental_event_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The event table kept current in several arrival-ordered runs (eight files per run)."""
-    return ingest_until_current(spark, tables_dir, state_dir, files_per_run=8)
+    """The event table kept current in four arrival-ordered runs, each about a quarter of the files."""
+    cuts = arrival_cuts(tables.log_files(spark, tables_dir), 4)
+    return ingest_until_current(spark, tables_dir, state_dir, cuts=cuts)
 
 
 # --- per-day report upserts -------------------------------------------------
@@ -148,17 +236,18 @@ def upsert_daily_reports(
     spark: SparkSession,
     tables_dir: str,
     state_dir: str,
-    files_per_run: int = 1000,
+    files_per_run: int | None = None,
     pattern: str = DEFAULT_PATTERN,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
+    until: dt.datetime | None = None,
 ) -> int:
     """One run: take newly arrived files and bring the reports of the dates they touch up to date.
 
     A line and its copies belong to one file, so the suite rollup of one
     run's files is disjoint from every other run's: rollups merge by adding
     counts and taking maxima. A run therefore reads only its own files
-    (their ids pushed down to the scan), writes their rollup to
+    (see :func:`run_lines`), writes their rollup to
     ``rollups/ingest_run=N`` (replacing it on a retry), merges it with the
     earlier runs' rollups of the same dates and replaces those dates'
     partitions of ``state_dir/reports`` (dynamic partition overwrite), so
@@ -169,18 +258,16 @@ def upsert_daily_reports(
     (0: up to date).
     """
     check_bounds(start, end)
-    files = tables.log_files(spark, tables_dir)
-    run, ids = next_files(spark, files, state_dir, files_per_run)
-    if not ids:
+    run, run_files = next_run(spark, tables.log_files(spark, tables_dir), state_dir, files_per_run, until)
+    if run_files is None:
         return 0
-    run_files = files.where(F.col("file_id").isin(ids))
-    lines = tables.log_lines(spark, tables_dir).where(F.col("file_id").isin(ids))
-    events = parse_lines(visible_lines(lines, run_files, ("log_date",)))
+    lines, meta, n = run_lines(spark, tables_dir, run_files)
+    events = parse_lines(lines).join(meta, "file_id")
     facts = suite_facts(events, F.col("message").rlike(pattern), inside_interval(start, end), group=("log_date",))
     _run_partition(suite_rollup(facts, ("log_date",)), f"{state_dir}/rollups", run)
     # Runs are numbered after the last committed one, so every earlier run is committed.
     rollups = spark.read.parquet(f"{state_dir}/rollups").where(F.col("ingest_run") <= run)
-    # The dates of at most files_per_run files: a bounded list, safe to broadcast.
+    # One row per calendar day the run's files cover: bounded by the calendar, safe to broadcast.
     dates = rollups.where(F.col("ingest_run") == run).select(F.col("log_date").alias("_date")).distinct()
     touched = rollups.join(F.broadcast(dates), F.col("log_date").eqNullSafe(F.col("_date")), "left_semi")
     merged = touched.groupBy(*ROLLUP_KEYS).agg(
@@ -195,12 +282,13 @@ def upsert_daily_reports(
     )
     # Commit point: the run counts as done once its file list is in the manifest.
     _run_partition(run_files.select("file_id", "arrived_at"), f"{state_dir}/manifest", run)
-    return len(ids)
+    return n
 
 
 def daily_report_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The per-day report table after catching up with every arrival (eight files per run)."""
+    """The per-day report table after catching up with every arrival in four runs of about a quarter each."""
     state_dir = state_dir or fresh_dir(spark, "daily-reports")
-    while upsert_daily_reports(spark, tables_dir, state_dir, files_per_run=8):
-        pass
+    for until in [*arrival_cuts(tables.log_files(spark, tables_dir), 4), None]:
+        # Without a file cap one run takes every file pending before the cut.
+        upsert_daily_reports(spark, tables_dir, state_dir, until=until)
     return spark.read.parquet(f"{state_dir}/reports").select("log_date", "report", "key", "n", "position")

@@ -20,15 +20,28 @@ def _rows(df):
     return sorted(repr(tuple(r)) for r in df.collect())
 
 
-def test_increments_with_a_stopped_run_equal_the_full_build(spark, folder, tmp_path):
+def _stop_at_commit(monkeypatch):
+    """Make the next run fail when it writes its manifest entry, after its other output."""
+    real = ingest._run_partition
+
+    def stop(df, path, run):
+        if path.endswith("/manifest"):
+            raise RuntimeError("stopped before the commit")
+        real(df, path, run)
+
+    monkeypatch.setattr(ingest, "_run_partition", stop)
+    return real
+
+
+def test_increments_with_a_stopped_run_equal_the_full_build(spark, folder, tmp_path, monkeypatch):
     state = str(tmp_path / "state")
     assert ingest.ingest_increment(spark, folder, state, files_per_run=5) == 5
     assert ingest.ingest_increment(spark, folder, state, files_per_run=5) == 5
     # A run that wrote its events but stopped before committing its manifest entry.
-    files = tables.log_files(spark, folder)
-    run, ids = ingest.next_files(spark, files, state, 7)
-    lines = tables.log_lines(spark, folder).where(f"file_id IN ({','.join(map(str, ids))})")
-    ingest._run_partition(ingest.event_rows(lines, files), f"{state}/events", run)
+    real = _stop_at_commit(monkeypatch)
+    with pytest.raises(RuntimeError):
+        ingest.ingest_increment(spark, folder, state, files_per_run=7)
+    monkeypatch.setattr(ingest, "_run_partition", real)
     partial = ingest.committed(spark, state, "events")
     assert partial.count() == partial.select("line_id").distinct().count()
     final = ingest.ingest_until_current(spark, folder, state, files_per_run=7)
@@ -37,6 +50,25 @@ def test_increments_with_a_stopped_run_equal_the_full_build(spark, folder, tmp_p
     assert ingest.ingest_increment(spark, folder, state, files_per_run=7) == 0
 
 
+def test_runs_end_at_arrival_cuts_and_equal_the_full_build(spark, folder, tmp_path):
+    from pyspark.sql import functions as F
+
+    state = str(tmp_path / "cuts")
+    cuts = ingest.arrival_cuts(tables.log_files(spark, folder), 4)
+    assert 1 <= len(cuts) <= 3
+    got = ingest.ingest_until_current(spark, folder, state, cuts=cuts)
+    assert _rows(got) == _rows(ingest.build_event_table(spark, folder, str(tmp_path / "full")))
+    spans = (
+        spark.read.parquet(f"{state}/manifest")
+        .groupBy("ingest_run")
+        .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+        .collect()
+    )
+    assert 2 <= len(spans) <= len(cuts) + 1
+    for span in spans:
+        assert not any(span["first"] < cut <= span["last"] for cut in cuts)
+
+
 def test_event_table_rerun_replaces_output(spark, folder, tmp_path):
     out = str(tmp_path / "table")
     first = ingest.build_event_table(spark, folder, out).count()
@@ -60,14 +92,7 @@ def test_daily_upsert_run_stopped_before_its_commit_is_redone_without_double_cou
 ):
     state = str(tmp_path / "daily-stopped")
     assert ingest.upsert_daily_reports(spark, folder, state, files_per_run=9) == 9
-    real = ingest._run_partition
-
-    def stop_at_commit(df, path, run):
-        if path.endswith("/manifest"):
-            raise RuntimeError("stopped before the commit")
-        real(df, path, run)
-
-    monkeypatch.setattr(ingest, "_run_partition", stop_at_commit)
+    real = _stop_at_commit(monkeypatch)
     with pytest.raises(RuntimeError):
         ingest.upsert_daily_reports(spark, folder, state, files_per_run=9)
     monkeypatch.setattr(ingest, "_run_partition", real)
