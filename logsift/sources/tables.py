@@ -14,14 +14,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# The columns of each table. Reading with a declared schema skips the job that
+# would read file footers to infer one, and a table of different types fails
+# at the read instead of inside a job.
+SCHEMAS = {
+    "log_lines": "line_id long, file_id long, host string, line_no long, value string, received_at timestamp_ntz",
+    "log_files": (
+        "file_id long, path string, host string, log_date date, compression string, line_ending string, "
+        "arrived_at timestamp_ntz"
+    ),
+    "report_lines": (
+        "entry_id long, run_id long, report string, part_file string, line_no int, line string, "
+        "written_at timestamp_ntz"
+    ),
+    "report_requests": (
+        "request_id long, name string, line_pattern string, pattern string, start_time string, "
+        "end_time string, levels array<string>, bucket_ms long, out_dir string"
+    ),
+    "incident_labels": (
+        "label_id long, host string, log_date date, hour_of_day int, incident int, labeled_at timestamp_ntz"
+    ),
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table; Parquet gives column pruning and filter push-down."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one table with its declared schema; Parquet gives column pruning and filter push-down."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def spread_thin_scan(df: DataFrame, key: str) -> DataFrame:

@@ -32,7 +32,7 @@ from logsift.session import fresh_dir, path_exists
 from logsift.sources import tables
 from logsift.sources.collection import visible_lines
 
-LOG_LINES_SCHEMA = "line_id long, file_id long, host string, line_no long, value string, received_at timestamp_ntz"
+LOG_LINES_SCHEMA = tables.SCHEMAS["log_lines"]
 
 
 def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
