@@ -11,7 +11,8 @@ holds one row per line. Counts are 64-bit and groups without rows are absent.
 * ``rank_hours`` (job2a): hourly counts ordered by count, descending.
 * ``max_logger_length`` (job4): per level, the longest logger among matching events.
 * ``rank_error_hours``, ``max_message_length``, ``level_distribution``,
-  ``longest_match_messages``: the reports as the documentation words them.
+  ``longest_match_messages``: variants measuring ERROR hours, message
+  lengths, several time buckets and the longest pattern instances.
 """
 
 from __future__ import annotations

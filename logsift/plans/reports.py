@@ -120,8 +120,8 @@ def ranked_hourly_report(
 ) -> DataFrame:
     """job2a: write the hourly report, re-read it, rank it and write the ranking.
 
-    Ranking the written folder (not the in-memory aggregate) is the contract
-    of the two-step report: hour texts keep their leading zero through the
+    The ranking reads the written folder, not the in-memory aggregate, as a
+    two-step report does; hour texts keep their leading zero through the
     round trip. ``out_dir`` receives ``job2`` and ``job2a``.
     """
     base = _out(spark, out_dir, "job2a")
