@@ -9,6 +9,7 @@ recomputation of the small rollup only.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from logsift.sources.collection import visible_lines
 
 log = logging.getLogger(__name__)
 
+# Requests whose report folders are written at the same time.
+REQUEST_WRITERS = 4
+
 
 def report_suite(
     spark: SparkSession,
@@ -108,11 +112,17 @@ def report_suite_by_request(spark: SparkSession, tables_dir: str, reports_root:
     facts = rq.request_suite_facts(_collection(spark, tables_dir), reqs)
     rollup = checkpointed(suite_rollup(facts, ("request_id",)))
     reports = suite_reports(rollup, ("request_id",))
-    for req in reqs:
+
+    def deliver(req: rq.Request) -> None:
         target = f"{root.rstrip('/')}/{req.out_dir.lstrip('/')}"
         try:
             refuse_existing(spark, target)
             write_suite(reports.where(F.col("request_id") == req.request_id).drop("request_id"), target)
         except Exception as exc:
             log.error("request %s (%s) failed: %s", req.request_id, req.name, exc)
+
+    # Each request's folders are a few small jobs over the checkpointed
+    # rollup; Spark runs jobs submitted from several threads side by side.
+    with ThreadPoolExecutor(max_workers=min(REQUEST_WRITERS, len(reqs))) as pool:
+        list(pool.map(deliver, reqs))
     return reports
