@@ -200,3 +200,47 @@ def hourly_count_anomalies(events: DataFrame, min_z: float = 2.5, dedupe: bool =
     )
     scored = stats.where(F.col("sd") > 0).withColumn("z", ((F.col("n") - F.col("mean")) / F.col("sd")).cast("double"))
     return scored.where(F.abs("z") >= min_z)
+
+
+# Milliseconds of the day fit in 27 bits, so a gap and its start pack into one long.
+_MS_BITS = 27
+_MS_MASK = (1 << _MS_BITS) - 1
+
+
+def host_silence_gaps(events: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+    """Per host and log date, the longest stretch between two consecutive valid-time events.
+
+    ``(host, log_date, gap_ms, gap_start, gap_end)``; the earliest such gap
+    on ties, host-days with fewer than two distinct times are absent and
+    lines without a date are left out. One window per host-day would put a
+    busy host's whole day in one task, so gaps are found in two parts: within
+    buckets of ``bucket_ms`` (a window per host, day and bucket, bounded by
+    the event rate) and between consecutive non-empty buckets (their minimum
+    and maximum, at most ``86,400,000 / bucket_ms`` rows per host-day). Each
+    gap and its start are packed into one long whose maximum is the longest,
+    earliest gap, so the final step is a hash aggregation. Copies of a line
+    add gaps of zero only, so no de-duplication is needed.
+    """
+    if bucket_ms < 1:
+        raise ValueError("bucket_ms must be a positive number of milliseconds")
+    rows = events.where(valid_time() & F.col("log_date").isNotNull()).select(
+        "host", "log_date", millis_of_day().alias("ms")
+    )
+    rows = rows.withColumn("bucket", F.floor(F.col("ms") / F.lit(bucket_ms)))
+    within = Window.partitionBy("host", "log_date", "bucket").orderBy("ms")
+    inner = rows.select("host", "log_date", F.lag("ms").over(within).alias("start"), F.col("ms").alias("end"))
+    spans = rows.groupBy("host", "log_date", "bucket").agg(F.min("ms").alias("lo"), F.max("ms").alias("hi"))
+    between = Window.partitionBy("host", "log_date").orderBy("bucket")
+    across = spans.select("host", "log_date", F.lag("hi").over(between).alias("start"), F.col("lo").alias("end"))
+    gaps = inner.unionByName(across).where(F.col("start").isNotNull())
+    packed = (F.col("end") - F.col("start")) * F.lit(1 << _MS_BITS) + (F.lit(_MS_MASK) - F.col("start"))
+    best = gaps.groupBy("host", "log_date").agg(F.max(packed).alias("k"))
+    gap = F.shiftright("k", _MS_BITS)
+    start = F.lit(_MS_MASK) - F.col("k").bitwiseAND(F.lit(_MS_MASK))
+    return best.where(gap > 0).select(
+        "host",
+        "log_date",
+        gap.cast("long").alias("gap_ms"),
+        time_text_of_millis(start).alias("gap_start"),
+        time_text_of_millis(start + gap).alias("gap_end"),
+    )

@@ -111,6 +111,11 @@ def missing_hours_per_host_day(spark: SparkSession, tables_dir: str) -> DataFram
     return qa.missing_hours_per_host_day(_events(spark, tables_dir, "log_date"))
 
 
+def host_silence_gaps(spark: SparkSession, tables_dir: str, bucket_ms: int = 60_000) -> DataFrame:
+    """Per host and log date, the longest stretch without events."""
+    return qa.host_silence_gaps(_events(spark, tables_dir, "log_date"), bucket_ms)
+
+
 def hourly_count_anomalies(spark: SparkSession, tables_dir: str, min_z: float = 2.5) -> DataFrame:
     return qa.hourly_count_anomalies(_events(spark, tables_dir, "log_date"), min_z)
 

@@ -423,3 +423,25 @@ STREAM_HOST_LAST_SEEN_SQL = (
 )
 
 STREAM_REPORT_SUITE_SQL = REPORT_SUITE_SQL
+
+HOST_SILENCE_GAPS_SQL = (
+    EVENTS_CTE
+    + """, t AS (
+  SELECT host, log_date,
+         CAST(substr(time_text, 1, 2) AS BIGINT) * 3600000 + CAST(substr(time_text, 4, 2) AS BIGINT) * 60000
+         + CAST(substr(time_text, 7, 2) AS BIGINT) * 1000 + CAST(substr(time_text, 10, 3) AS BIGINT) AS ms
+  FROM vev WHERE log_date IS NOT NULL
+),
+g AS (
+  SELECT host, log_date, lag(ms) OVER (PARTITION BY host, log_date ORDER BY ms) AS s, ms AS e FROM t
+),
+r AS (
+  SELECT host, log_date, e - s AS gap_ms, s, e,
+         row_number() OVER (PARTITION BY host, log_date ORDER BY e - s DESC, s ASC) AS rn
+  FROM g WHERE s IS NOT NULL AND e > s
+)
+SELECT host, log_date, gap_ms,
+       printf('%02d:%02d:%02d.%03d', s // 3600000, s % 3600000 // 60000, s % 60000 // 1000, s % 1000) AS gap_start,
+       printf('%02d:%02d:%02d.%03d', e // 3600000, e % 3600000 // 60000, e % 60000 // 1000, e % 1000) AS gap_end
+FROM r WHERE rn = 1"""
+)

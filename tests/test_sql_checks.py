@@ -53,6 +53,7 @@ CASES = {
     "late_file_dates": (analysis.late_file_dates, sql.LATE_FILE_DATES_SQL),
     "missing_hours_per_host_day": (analysis.missing_hours_per_host_day, sql.MISSING_HOURS_PER_HOST_DAY_SQL),
     "hourly_count_anomalies": (analysis.hourly_count_anomalies, sql.HOURLY_COUNT_ANOMALIES_SQL),
+    "host_silence_gaps": (analysis.host_silence_gaps, sql.HOST_SILENCE_GAPS_SQL),
     "invalid_time_events": (analysis.invalid_time_events, sql.INVALID_TIME_EVENTS_SQL),
     "unparsed_line_quarantine": (analysis.unparsed_line_quarantine, sql.UNPARSED_LINE_QUARANTINE_SQL),
     "report_suite": (suite.report_suite, sql.REPORT_SUITE_SQL),
