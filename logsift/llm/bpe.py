@@ -217,31 +217,34 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, id_column: str =
     return rows.mapInArrow(encode, f"doc_id {rows.schema[0].dataType.simpleString()}, ids array<int>")
 
 
-def round_trip(docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def round_trip(
+    docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id", text: str = "text", with_ids: bool = False
+) -> DataFrame:
     """Encode every text and decode its ids: counts and digests, one row per document row.
 
     ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers,
-    ``decoded_sha256`` the decoded text in UTF-8. Null texts count as empty.
+    ``decoded_sha256`` the decoded text in UTF-8. Null texts count as empty. With ``with_ids``, the ids follow as an array.
     """
     sent = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def digest(batches):
         bpe = loaded(sent.value)
-        for batch in batches:
-            number, ids_hash, text_hash = [], [], []
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
+            encoded, ids_hash, text_hash = [], [], []
             for value in batch.column(1):
                 ids = bpe.encode(value.as_py() or "")
                 decoded = hashlib.sha256()
                 for piece in bpe.decode(ids):
                     decoded.update(piece.encode())
-                number.append(len(ids))
+                encoded.append(ids.astype(np.int32))
                 ids_hash.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
                 text_hash.append(decoded.hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(number, pa.int64()), pa.array(ids_hash, pa.string()), pa.array(text_hash, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+            columns = [batch.column(0), pa.array(map(len, encoded), pa.int64()), pa.array(ids_hash, pa.string()), pa.array(text_hash, pa.string())]
+            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+            if with_ids:
+                columns, names = [*columns, pa.array(encoded, pa.list_(pa.int32()))], [*names, "ids"]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
-    kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    schema = f"doc_id {rows.schema[0].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return rows.mapInArrow(digest, schema + ", ids array<int>" * with_ids)

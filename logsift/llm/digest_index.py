@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from logsift.llm.labelled import text_key
 from logsift.session import fresh_dir
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -116,7 +117,7 @@ class DigestPart:
 
 
 def text_digests(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Digest and length of every text: ``row`` (unique), ``id``, ``digest``, ``length`` in code points.
+    """Digest and length of every text: ``row`` (unique), ``id``, ``key`` (:func:`text_key`), ``digest``, ``length`` in code points.
 
     The digest is the SHA-256 of the text without spaces, tabs and line ends; a null
     counts as empty. The rows are written to the shared folder once, so that later
@@ -130,14 +131,14 @@ def text_digests(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
             found = [hashlib.sha256((t.as_py() or "").encode().translate(None, SPACES)).digest() for t in texts]
             length = [len(t.as_py() or "") for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row, row + batch.num_rows), pa.int64()), batch.column(0), pa.array(found, pa.binary()), pa.array(length, pa.int64())],
-                ["row", "id", "digest", "length"],
+                [pa.array(range(row, row + batch.num_rows), pa.int64()), batch.column(0), batch.column(2), pa.array(found, pa.binary()), pa.array(length, pa.int64())],
+                ["row", "id", "key", "digest", "length"],
             )
             row += batch.num_rows
 
-    schema = "row long, id long, digest binary, length long"
+    schema = "row long, id long, key long, digest binary, length long"
     folder = fresh_dir(docs.sparkSession, "text-digests")
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"), text_key(id_column, text).alias("key"))
     rows.mapInArrow(digests, schema).write.parquet(folder)
     return docs.sparkSession.read.schema(schema).parquet(folder)
 
@@ -205,3 +206,12 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
         (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def without_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns."""
+    rows = text_digests(docs, id_column, text)
+    kept = rows.join(update_index(rows).select(F.col("keep_row").alias("row")), "row").select(F.col("key").alias("_row_key"))
+    keyed = docs.withColumn("_row_key", text_key(id_column, text))
+    # Rows that repeat id and text share a key.
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logsift.llm import bpe, digest_index, phrase_index, sharding, warc
+from logsift.llm import bpe, digest_index, phrase_index, quality, sharding, toxicity, warc
+from logsift.llm.near_duplicates import near_duplicate_groups
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -54,3 +55,22 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per page, its record in archives that are written and read back."""
     records = warc.read_archives(warc.write_archives(table(spark, sf_dir, "pages")), payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the quality that its nearest labelled documents speak for."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = quality.quality_scores(docs, table(spark, sf_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how toxic its text is."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = toxicity.toxicity_scores(docs, table(spark, sf_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its group of near copies."""
+    return near_duplicate_groups(table(spark, sf_dir, "documents"))
