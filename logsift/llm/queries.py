@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logsift.llm import bpe, digest_index, phrase_index, quality, sharding, toxicity, warc
+from logsift.llm import bpe, digest_index, phrase_index, quality, sharding, suffix_tree_lm, toxicity, warc
 from logsift.llm.near_duplicates import near_duplicate_groups
 
 
@@ -74,3 +74,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its group of near copies."""
     return near_duplicate_groups(table(spark, sf_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how probable its text is under a model of the other documents."""
+    return suffix_tree_lm.suffix_tree_scores(table(spark, sf_dir, "documents"))
