@@ -51,16 +51,20 @@ class LatentNeighbours:
     """Labelled documents as vectors in their own latent space."""
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, positive_share: float):
-        weights = term_weights(texts)
-        self.rarity = np.log((1 + len(weights)) / (1 + (weights > 0).sum(axis=0))).astype(np.float32)
-        weights = unit(weights * self.rarity)
+        texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+        parts = [term_weights(texts.slice(at, 200)) for at in range(0, len(texts), 200)]
+        weights = np.concatenate(parts) if parts else np.zeros((0, TERMS), np.float32)
+        del parts
+        self.rarity = np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0))).astype(np.float32)
+        weights *= self.rarity
+        weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
         # Randomised decomposition: a few products with a thin matrix find the leading directions.
         sketch = np.random.default_rng(3).standard_normal((TERMS, DIMENSIONS + 10), np.float32)
         for _ in range(4):
             sketch = np.linalg.qr(weights.T @ (weights @ sketch))[0]
         _, _, right = np.linalg.svd(weights @ sketch, full_matrices=False)
         self.space = (sketch @ right[:DIMENSIONS].T) * self.rarity[:, None]
-        self.vectors = unit(term_weights(texts) @ self.space)
+        self.vectors = unit(weights @ (self.space / np.where(self.rarity > 0, self.rarity, 1)[:, None]))
         self.labels = labels.astype(np.float32)
         # The sample holds the classes in equal parts; a vote weighs what its class has in all labels.
         share = float(np.clip(self.labels.mean(), 0.01, 0.99)) if len(labels) else 0.5
