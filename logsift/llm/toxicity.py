@@ -112,6 +112,10 @@ class ToxicityNetwork:
     def logits(self, ids: np.ndarray, starts: np.ndarray, tables: dict | None = None) -> np.ndarray:
         if len(starts) < 2:
             return np.zeros(0)
+        if len(starts) > 501:  # in parts, so that the answers of a large sample never lie in memory together
+            tables = tables or {w: self.tables(w) for w in WIDTHS}
+            cuts = [starts[at : at + 501] for at in range(0, len(starts) - 1, 500)]
+            return np.concatenate([self.logits(ids[c[0] : c[-1]], c - c[0], tables) for c in cuts])
         pooled = [np.maximum.reduceat(self.answers(ids, starts, w, tables[w] if tables else self.tables(w)), starts[:-1]) + self.bias[w] for w in WIDTHS]
         return np.maximum(np.concatenate(pooled, axis=1), 0) @ self.output + self.offset[0]
 
