@@ -59,25 +59,28 @@ def context_codes(found: np.ndarray, starts: np.ndarray, vocabulary: np.ndarray)
 class SuffixTree:
     """The retained states of one context length: what they list, and what they leave to shorter ones."""
 
-    def __init__(self, size: int, keys: np.ndarray, n: np.ndarray, total: int, parents: "SuffixTree | None", root: np.ndarray):
-        """``keys`` are context * size + word with counts ``n``; ``root`` has each word's log probability without a context."""
+    def __init__(self, size: int, keys: np.ndarray, n: np.ndarray, seen: np.ndarray, total: int, parents: "SuffixTree | None", root: np.ndarray):
+        """``keys`` are context * size + word with counts ``n``; ``seen`` counts each key's context with any word.
+
+        ``root`` has each word's log probability without a context.
+        """
         self.size, order = size, np.argsort(keys)
-        keys, n = keys[order], n[order].astype(float)
-        states, owner = np.unique(keys // size, return_inverse=True)
-        whole = np.bincount(owner, n)
-        listed = (n - DISCOUNT) / whole[owner]
-        rest = 1 - np.bincount(owner, listed)
+        keys, n, seen = keys[order], n[order].astype(float), seen[order].astype(float)
+        states, first, owner = np.unique(keys // size, return_index=True, return_inverse=True)
+        listed = (n - DISCOUNT) / seen
         below = root[keys % size]
         if parents is not None:
-            below = parents.log_probability(states[owner] % size, keys % size, root)
-        value = np.log(listed + rest[owner] * np.exp(below))
+            below = parents.log_probability(keys // size % size, keys % size, root)
+        # Words that are not listed keep their proportions in the shorter context.
+        rest = np.log((1 - np.bincount(owner, listed)) / np.maximum(1 - np.bincount(owner, np.exp(below)), 1e-9))
         # A state must save more than half a logarithm of the corpus size for each word that it lists.
-        gain = np.bincount(owner, n * (value - below)) - 0.5 * np.log(max(total, 2)) * np.bincount(owner)
-        kept = gain > 0
+        others = seen[first] - np.bincount(owner, n)
+        gain = np.bincount(owner, n * (np.log(listed) - below)) + others * rest
+        kept = gain > 0.5 * np.log(max(total, 2)) * np.bincount(owner)
         if parents is not None:
             kept &= np.isin(states % size, parents.states)
-        self.states, self.rest = states[kept], np.log(rest[kept])
-        self.keys, self.values = keys[kept[owner]], value[kept[owner]]
+        self.states, self.rest = states[kept], rest[kept]
+        self.keys, self.values = keys[kept[owner]], np.log(listed)[kept[owner]]
 
     def look_up(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log probability where the state lists the word, else not a number; and the log of the state's rest."""
@@ -121,8 +124,14 @@ class Model:
 
             pairs = train.mapInArrow(continued, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
             pairs = pairs.where(F.col("n") >= max(2, PAIR_SHARE * self.total)).toArrow()
-            parents = self.trees[-1] if self.trees else None
-            self.trees.append(SuffixTree(size, pairs["key"].to_numpy(), pairs["n"].to_numpy(), self.total, parents, root))
+            keys, n = pairs["key"].to_numpy(), pairs["n"].to_numpy()
+            if length == 1:
+                seen = self.counts[often][keys // size - 1]
+            else:  # a frequent run of three starts with a frequent pair
+                seen = shorter[1][np.searchsorted(shorter[0], keys // size)] if len(keys) else n
+            order = np.argsort(keys)
+            shorter = keys[order], n[order]
+            self.trees.append(SuffixTree(size, keys, n, seen, self.total, self.trees[-1] if self.trees else None, root))
 
     def root(self, n: np.ndarray) -> np.ndarray:
         """Log probability of known words by their count; what is left is for all unknown words together."""
