@@ -57,7 +57,7 @@ def padded(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     for column, hashed in enumerate((words, mix(stem))):
         ids[np.arange(len(words)) + doc * gap, column] = (hashed >> np.uint64(64 - HASH_BITS)).astype(np.int32) | 1
     seen = np.bincount(doc * (len(FUNCTION_WORDS) + 1) + codes[(words >> np.uint64(48)).astype(np.int64)], minlength=number * (len(FUNCTION_WORDS) + 1))
-    seen = seen.reshape(number, -1)[:, 1:]
+    seen = seen.reshape(number, len(FUNCTION_WORDS) + 1)[:, 1:]
     language = np.where(seen.max(axis=1, initial=0) > 0, seen.argmax(axis=1) + 1, 0) if number else np.zeros(0, np.int64)
     return ids, starts + gap * np.arange(number + 1), language
 
