@@ -1,41 +1,12 @@
-"""Shared fixtures: one local Spark session, scratch folders and small built tables."""
+"""Small log tables built from plain lines, and the folder of stored test tables."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import sys
-import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from logsift.session import build_session
-
-
-@pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[4]",
-        "logsift-tests",
-        **{
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    # Tests set their own checkpoint folder; library code only reads it.
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logsift-test-ckpt-"))
-    yield session
-
-
-@pytest.fixture
-def scratch(tmp_path):
-    return str(tmp_path)
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -44,11 +15,6 @@ def data_root() -> str:
     return root
 
 
-@pytest.fixture
-def sf_small():
-    return os.path.join(data_root(), "sf0.001")
-
-
 LINES_SCHEMA = "line_id long, file_id long, host string, line_no long, value string, received_at timestamp_ntz"
 FILES_SCHEMA = (
     "file_id long, path string, host string, log_date date, compression string, line_ending string, "

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import FILES_SCHEMA, make_tables
+from log_tables import FILES_SCHEMA, make_tables
 from logsift.operators import reports as rep
 from logsift.operators.events import events_of, parse_all_records, parse_logs
 from logsift.sources.collection import collection_lines, hidden_path

@@ -8,7 +8,7 @@ space, stack frame).
 from __future__ import annotations
 
 import pytest
-from conftest import make_tables
+from log_tables import make_tables
 from logsift.operators import breakdowns as bd
 from logsift.operators import reports as rep
 from logsift.operators.events import events_of, filter_time_of_day

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from log_tables import data_root
 from logsift.plans import ingest, suite
 from logsift.sources import tables
 

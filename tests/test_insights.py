@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_root, make_tables
+from log_tables import data_root, make_tables
 from logsift.operators import approx, mining
 from logsift.operators.events import events_of
 from logsift.plans import insights

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from log_tables import data_root
 from logsift.operators import reports as rep
 from logsift.operators.events import events_of, filter_pattern
 from logsift.plans import reports

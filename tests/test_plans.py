@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import make_tables
+from log_tables import make_tables
 from logsift.operators import breakdowns as bd
 from logsift.operators import quality as qa
 from logsift.operators import reports as rep

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from log_tables import data_root
 from logsift.operators import reports as rep
 from logsift.operators import requests as rq
 from logsift.operators.events import events_of

@@ -6,7 +6,7 @@ import datetime as dt
 
 import numpy as np
 
-from conftest import FILES_SCHEMA, make_tables
+from log_tables import FILES_SCHEMA, make_tables
 from logsift.operators.events import events_of
 from logsift.operators.quality import host_silence_gaps
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from log_tables import data_root
 from logsift.plans import analysis, duckdb_sql as sql, ingest, insights, reports, saved, suite
 
 TABLES = ("log_lines", "log_files", "report_lines", "report_requests", "incident_labels")
@@ -102,7 +102,7 @@ def test_anomalies_and_missing_hours_on_several_days(spark, scratch):
     # hour 07 is logged only on the first day.
     import datetime as dt
 
-    from conftest import FILES_SCHEMA, make_tables, write_tables
+    from log_tables import FILES_SCHEMA, make_tables, write_tables
 
     texts, line_id = [], 0
     for file_id, burst in ((1, 1), (2, 1), (3, 10)):

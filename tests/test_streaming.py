@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from log_tables import data_root
 from logsift.plans import analysis, ingest, reports, suite
 from logsift.sources import tables
 from logsift.streaming import jobs
