@@ -199,10 +199,11 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     import numpy as np
 
     every = np.arange(1, len(model.vocabulary) + 1)
-    root = np.concatenate([[0.0], model.root(model.counts)])
+    root = np.concatenate([[0.0], model.root(model.counts[np.isin(model.words, model.vocabulary)])])
     for state in model.trees[0].states:
-        chance = np.exp(model.trees[0].log_probability(np.full(len(every), state), every, root)).sum()
-        assert abs(chance + np.exp(model.trees[0].look_up(np.array([state]), np.array([0]))[1][0]) * model.unknown - 1) < 1e-6
+        listed = np.exp(model.trees[0].log_probability(np.full(len(every), state), every, root)).sum()
+        rest = np.exp(model.trees[0].look_up(np.array([state]), np.array([0]))[1][0])
+        assert abs(listed + rest * (1 - np.exp(root[1:]).sum()) - 1) < 1e-6
 
 
 @pytest.mark.parametrize("score, target", [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
