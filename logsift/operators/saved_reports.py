@@ -27,7 +27,7 @@ def parse_report_lines(report_lines: DataFrame) -> DataFrame:
     commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
     count_text = F.substring_index(text, ",", -1)
     after_first = F.when(F.instr(text, ",") > 0, F.expr("substring(text, instr(text, ',') + 1)"))
-    n = F.when(F.col("count_text").rlike(r"^-?\d+$"), F.col("count_text").try_cast("long"))
+    n = F.when(F.col("count_text").rlike(r"^-?\d+\z"), F.col("count_text").try_cast("long"))
     df = report_lines.withColumn("text", text)
     reason = (
         F.when(F.col("text") == "", F.lit("blank"))

@@ -71,10 +71,6 @@ def _manifest(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-# A run's file list is broadcast to its lines while it holds at most this many
-# files (about 16 bytes each); a larger run joins its lines by a shuffle.
-MAX_BROADCAST_RUN_FILES = 2_000_000
-
 FILE_ORDER = ("arrived_at", "file_id")
 
 
@@ -94,7 +90,8 @@ def next_run(
 ) -> tuple[int, DataFrame | None]:
     """The next run number and its file list, or ``None`` when no file is pending.
 
-    Pending files come after the last committed file in arrival order; with
+    Pending files are those that no committed run has taken, so a file that is
+    listed late is found whatever its arrival time says. With
     ``until`` only those that arrived before it, with ``files_per_run`` at
     most that many (a top-k over two small columns). The run is a range of
     the arrival order, so no file id passes through the driver: only the
@@ -106,10 +103,8 @@ def next_run(
     manifest = _manifest(spark, state_dir)
     pending, run = files, 1
     if manifest is not None:
-        last = manifest.agg(F.max("ingest_run").alias("r"), F.max(F.struct(*FILE_ORDER)).alias("m")).first()
-        if last["r"] is not None:
-            run = last["r"] + 1
-            pending = files.where(_after(last["m"]))
+        run = (manifest.agg(F.max("ingest_run")).first()[0] or 0) + 1
+        pending = files.join(manifest.select("file_id"), "file_id", "left_anti")
     if until is not None:
         pending = pending.where(F.col("arrived_at") < F.lit(until))
     keys = pending.select(F.struct(*FILE_ORDER).alias("k"))
@@ -129,16 +124,13 @@ def run_lines(spark: SparkSession, tables_dir: str, run_files: DataFrame) -> tup
 
     The range of the run's file ids is pushed down to the Parquet scan, which
     skips row groups outside it; the join with the run's files then keeps
-    exactly their lines. The file side is broadcast while the counted number
-    of files is within :data:`MAX_BROADCAST_RUN_FILES`.
+    exactly their lines.
     """
     stats = run_files.agg(
         F.min("file_id").alias("lo"), F.max("file_id").alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     lines = tables.log_lines(spark, tables_dir).where(F.col("file_id").between(stats["lo"], stats["hi"]))
     meta = run_files.where(~hidden_path("path")).select("file_id", "log_date")
-    if stats["n"] <= MAX_BROADCAST_RUN_FILES:
-        meta = F.broadcast(meta)
     return lines, meta, stats["n"]
 
 

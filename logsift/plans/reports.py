@@ -50,9 +50,11 @@ def all_records_grammar(spark: SparkSession, tables_dir: str, name: str = "all-r
         tables.report_requests(spark, tables_dir)
         .where(F.col("name") == name)
         .select("line_pattern")
-        .limit(1)
+        .limit(2)
         .collect()
     )
+    if len(rows) > 1:
+        raise ValueError(f"more than one stored request is named {name!r}")
     if not rows or rows[0][0] is None:
         raise ValueError(f"no stored request named {name!r} with a line_pattern")
     return rows[0][0]

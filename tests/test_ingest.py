@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from log_tables import data_root
+from log_tables import data_root, make_tables, write_tables
 from logsift.plans import ingest, suite
 from logsift.sources import tables
 
@@ -51,8 +52,6 @@ def test_increments_with_a_stopped_run_equal_the_full_build(spark, folder, tmp_p
 
 
 def test_runs_end_at_arrival_cuts_and_equal_the_full_build(spark, folder, tmp_path):
-    from pyspark.sql import functions as F
-
     state = str(tmp_path / "cuts")
     cuts = ingest.arrival_cuts(tables.log_files(spark, folder), 4)
     assert 1 <= len(cuts) <= 3
@@ -100,3 +99,15 @@ def test_daily_upsert_run_stopped_before_its_commit_is_redone_without_double_cou
         pass
     table = spark.read.parquet(f"{state}/reports").select("log_date", "report", "key", "n", "position")
     assert _rows(table) == _rows(suite.report_suite_by_day(spark, folder))
+
+
+def test_a_file_listed_late_with_an_early_arrival_is_ingested(spark, tmp_path):
+    event = "10:00:00.000 [main] INFO  App$ - started"
+    lines, files = make_tables(spark, [(1, 1, event), (2, 2, event)])
+    early = files.withColumn("arrived_at", F.expr("arrived_at - make_dt_interval(cast(file_id as int))"))
+    first = write_tables(spark, str(tmp_path / "first"), lines, early.where("file_id = 1"))
+    state = str(tmp_path / "state")
+    assert ingest.ingest_increment(spark, first, state) == 1
+    both = write_tables(spark, str(tmp_path / "both"), lines, early)
+    assert ingest.ingest_increment(spark, both, state) == 1
+    assert {r.line_id for r in ingest.committed(spark, state, "events").collect()} == {1, 2}
