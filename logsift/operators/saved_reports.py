@@ -113,9 +113,10 @@ def saved_report_consistency(report_lines: DataFrame) -> DataFrame:
         .select("run_id", F.lit("job1_exceeds_job3").alias("check"), F.col("key").alias("detail"))
     )
 
+    n = F.col("n").cast("decimal(38,0)")  # two valid counts can sum to more than 64 bits hold
     sums = usable.where(F.col("report").isin("job2", "job3")).groupBy("run_id").agg(
-        F.sum(F.when(F.col("report") == "job2", F.col("n"))).alias("s2"),
-        F.sum(F.when(F.col("report") == "job3", F.col("n"))).alias("s3"),
+        F.sum(F.when(F.col("report") == "job2", n)).alias("s2"),
+        F.sum(F.when(F.col("report") == "job3", n)).alias("s3"),
         F.count_if(F.col("report") == "job2").alias("c2"),
     )
     hourly = sums.where((F.col("c2") > 0) & (F.col("s2") > F.coalesce(F.col("s3"), F.lit(0)))).select(
