@@ -168,23 +168,26 @@ def message_length_histogram(events: DataFrame, width: int = 100, dedupe: bool =
 def top_longest_messages(events: DataFrame, k: int = 5, dedupe: bool = True) -> DataFrame:
     """Per level, the events with the ``k`` longest messages, ties kept: ``(level, rank, line_id, message_len)``.
 
-    Copies of a line share its length, so the dense rank of a length (its
-    place among the distinct lengths of the level) is the same with or
-    without them, and a line of rank ``k`` or better has a dense rank of
-    ``k`` or better. The first window keeps rows of the ``k`` greatest
-    lengths; with its filter directly on the window, Spark limits each
-    partition to those rows before the shuffle. Only the survivors are
-    de-duplicated and ranked, however many events a level holds.
+    A line of rank ``k`` or better has one of the ``k`` greatest lengths of
+    its level. Those lengths come from an aggregation over ``(level, length)``
+    and hold at most ``k`` rows per level, so they are broadcast and pick the
+    candidates where events are parsed. Ranks follow from the number of
+    candidates per length, so events are never gathered by level, even when
+    a whole level ties.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    keys = ["level", "message_len"]
     rows = events.select("line_id", "level", char_length("message").alias("message_len"))
     w = Window.partitionBy("level").orderBy(F.desc("message_len"))
-    candidates = rows.withColumn("_dense", F.dense_rank().over(w)).where(F.col("_dense") <= k).drop("_dense")
+    lengths = rows.select(*keys).distinct().withColumn("_place", F.row_number().over(w)).where(F.col("_place") <= k)
+    candidates = rows.join(F.broadcast(lengths), keys, "left_semi")
     if dedupe:
         candidates = one_per_line(candidates)
-    ranked = candidates.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
-    return ranked.select("level", F.col("rank").cast("int").alias("rank"), "line_id", "message_len")
+    longer = F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(*keys, (longer + 1).cast("int").alias("rank"))
+    ranked = candidates.join(F.broadcast(ranks.where(F.col("rank") <= k)), keys)
+    return ranked.select("level", "rank", "line_id", "message_len")
 
 
 def daily_error_trend(events: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -69,15 +69,16 @@ def parse_all_records(lines: DataFrame, files: DataFrame, grammar: str) -> DataF
 
     The five groups of every match are extracted in one pass per group and
     zipped, so the n-th element of each array belongs to the n-th match.
+    Copies are removed from the parsed records, never from the raw text.
     """
-    rows = one_per_line(visible_lines(lines, files).select("line_id", "value"))
     arrays = [F.regexp_extract_all("value", F.lit(grammar), i + 1).alias(name) for i, name in enumerate(EVENT_FIELDS)]
-    return rows.select(
-        "line_id", F.posexplode(F.arrays_zip(*arrays)).alias("pos", "rec")
-    ).select(
-        "line_id",
-        (F.col("pos") + 1).cast("int").alias("record_no"),
-        *[F.col("rec")[name].alias(name) for name in EVENT_FIELDS],
+    found = visible_lines(lines, files).select("line_id", F.posexplode(F.arrays_zip(*arrays)).alias("pos", "rec"))
+    return one_per_line(
+        found.select(
+            "line_id",
+            (F.col("pos") + 1).cast("int").alias("record_no"),
+            *[F.col("rec")[name].alias(name) for name in EVENT_FIELDS],
+        )
     )
 
 

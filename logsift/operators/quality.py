@@ -6,7 +6,7 @@ not events, impossible times, late or out-of-order lines and missing hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.grammar import LOG_GRAMMAR, hour_int, millis_of_day, time_text_of_millis, valid_time
@@ -25,19 +25,23 @@ def duplicate_line_report(lines: DataFrame) -> DataFrame:
     return agg.where(F.col("copies") > 1)
 
 
-def unparsed_lines(collection: DataFrame, grammar: str = LOG_GRAMMAR) -> DataFrame:
-    """Collection lines the grammar rejects, with a coarse ``reason``.
+def rejection_reason(value: str = "value") -> Column:
+    """Why a line is no event, coarsely.
 
     ``blank``: empty or only spaces, tabs and CRs; ``indented``: starts with a
     space or tab (stack frames, shifted records); ``other``: anything else.
     """
-    reason = (
-        F.when(F.col("value").rlike(r"^[ \t\r]*$"), F.lit("blank"))
-        .when(F.col("value").rlike(r"^[ \t]"), F.lit("indented"))
+    return (
+        F.when(F.col(value).rlike(r"^[ \t\r]*$"), F.lit("blank"))
+        .when(F.col(value).rlike(r"^[ \t]"), F.lit("indented"))
         .otherwise(F.lit("other"))
     )
+
+
+def unparsed_lines(collection: DataFrame, grammar: str = LOG_GRAMMAR) -> DataFrame:
+    """Collection lines the grammar rejects, with their :func:`rejection_reason`."""
     return collection.where(~F.col("value").rlike(grammar)).select(
-        "line_id", "file_id", "line_no", "value", reason.alias("reason")
+        "line_id", "file_id", "line_no", "value", rejection_reason().alias("reason")
     )
 
 

@@ -162,11 +162,10 @@ def longest_match_messages(events: DataFrame, pattern: str = DEFAULT_PATTERN, de
     """Per level, the events holding the longest instance of ``pattern``; ties kept.
 
     Returns ``(line_id, level, time_text, match_len, message_len)``, message
-    length without U+0020 spaces. The ``rank == 1`` filter sits directly on
-    the per-level window, so Spark plans a partial group limit before the
-    shuffle: each task forwards only its own longest matches (ties
-    included), and the window per level holds those few rows, never the
-    level's events. Copies of a winning line are removed afterwards.
+    length without U+0020 spaces. Each level's greatest length comes from an
+    aggregation; that table has one row per level the grammar admits, so it
+    is broadcast, and events meet it where they are parsed. However many
+    events tie, none of them is gathered by level.
     """
     scored = events.where(F.col("message").rlike(pattern)).select(
         "line_id",
@@ -175,8 +174,8 @@ def longest_match_messages(events: DataFrame, pattern: str = DEFAULT_PATTERN, de
         longest_match_length("message", pattern).alias("match_len"),
         nonspace_length("message").alias("message_len"),
     )
-    w = Window.partitionBy("level").orderBy(F.desc("match_len"))
-    winners = scored.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    longest = scored.groupBy("level").agg(F.max("match_len").alias("match_len"))
+    winners = scored.join(F.broadcast(longest), ["level", "match_len"], "left_semi")
     if dedupe:
         winners = one_per_line(winners)
     return winners.select("line_id", "level", "time_text", "match_len", "message_len")

@@ -95,7 +95,8 @@ def saved_report_consistency(report_lines: DataFrame) -> DataFrame:
     ``missing_report`` (detail: the report) for any of the five reports a run
     lacks; from usable reports only: ``job1_exceeds_job3`` (detail: level),
     ``hourly_exceeds_total``, ``ranked_differs`` (job2a's set of lines is not
-    job2's) and ``negative_count`` (detail: report).
+    job2's) and ``negative_count`` (detail: report). Checks that compare two
+    reports need both usable; a level that a usable job3 lacks counts as 0.
     """
     present = report_lines.select("run_id", "report").distinct()
     runs = report_lines.select("run_id").distinct()
@@ -108,7 +109,8 @@ def saved_report_consistency(report_lines: DataFrame) -> DataFrame:
     j1 = usable.where(F.col("report") == "job1").select("run_id", "key", F.col("n").alias("n1"))
     j3 = usable.where(F.col("report") == "job3").select("run_id", "key", F.col("n").alias("n3"))
     exceeds = (
-        j1.join(j3, ["run_id", "key"], "left")
+        j1.join(j3.select("run_id").distinct(), "run_id", "left_semi")
+        .join(j3, ["run_id", "key"], "left")
         .where(F.col("n1") > F.coalesce(F.col("n3"), F.lit(0)))
         .select("run_id", F.lit("job1_exceeds_job3").alias("check"), F.col("key").alias("detail"))
     )
@@ -117,9 +119,9 @@ def saved_report_consistency(report_lines: DataFrame) -> DataFrame:
     sums = usable.where(F.col("report").isin("job2", "job3")).groupBy("run_id").agg(
         F.sum(F.when(F.col("report") == "job2", n)).alias("s2"),
         F.sum(F.when(F.col("report") == "job3", n)).alias("s3"),
-        F.count_if(F.col("report") == "job2").alias("c2"),
     )
-    hourly = sums.where((F.col("c2") > 0) & (F.col("s2") > F.coalesce(F.col("s3"), F.lit(0)))).select(
+    # Both sums exist only when both reports are usable.
+    hourly = sums.where(F.col("s2") > F.col("s3")).select(
         "run_id", F.lit("hourly_exceeds_total").alias("check"), F.lit(None).cast("string").alias("detail")
     )
 

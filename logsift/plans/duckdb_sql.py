@@ -368,12 +368,11 @@ c AS (
   UNION ALL
   SELECT a.run_id, 'job1_exceeds_job3', a.key FROM (SELECT * FROM u WHERE report = 'job1') a
   LEFT JOIN (SELECT * FROM u WHERE report = 'job3') b ON a.run_id = b.run_id AND a.key = b.key
-  WHERE a.n > coalesce(b.n, 0)
+  WHERE a.n > coalesce(b.n, 0) AND a.run_id IN (SELECT run_id FROM u WHERE report = 'job3')
   UNION ALL
   SELECT run_id, 'hourly_exceeds_total', NULL FROM (
-    SELECT run_id, sum(n) FILTER (WHERE report = 'job2') AS s2, sum(n) FILTER (WHERE report = 'job3') AS s3,
-           count(*) FILTER (WHERE report = 'job2') AS c2
-    FROM u WHERE report IN ('job2', 'job3') GROUP BY run_id) WHERE c2 > 0 AND s2 > coalesce(s3, 0)
+    SELECT run_id, sum(n) FILTER (WHERE report = 'job2') AS s2, sum(n) FILTER (WHERE report = 'job3') AS s3
+    FROM u WHERE report IN ('job2', 'job3') GROUP BY run_id) WHERE s2 > s3
   UNION ALL
   SELECT run_id, 'ranked_differs', NULL FROM (
     SELECT run_id FROM u WHERE report IN ('job2', 'job2a') GROUP BY run_id HAVING count(DISTINCT report) = 2) both_r

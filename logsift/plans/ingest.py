@@ -1,10 +1,10 @@
 """Building and maintaining the event table.
 
 * ``build_event_table``: parse the whole collection once into an event table
-  partitioned by ``log_date``, plus a quarantine table of lines that are not
+  partitioned by ``log_date``, plus a quarantine of lines that are not
   events. A rerun replaces both.
 * ``ingest_increment`` / ``ingest_until_current``: keep an event table
-  current by ingesting files in arrival order. Each run writes its events
+  current by ingesting files in arrival order. Each run writes its lines
   into its own ``ingest_run=N`` partition (replacing it on a retry) and then
   commits the run by writing its file list to the manifest. Readers only see
   committed runs, so a run that stopped half-way is invisible and is redone
@@ -14,53 +14,103 @@
   the stored rollups of the dates they touch and replaces those dates'
   partitions of the report table.
 
-Files are picked by ``(arrived_at, file_id)`` after the last committed file,
-up to an arrival time (``until``) or a number of files (``files_per_run``).
-A run is a range of that order, so no list of file ids passes through the
-driver; the range of the run's file ids is pushed down to the Parquet scan.
+Pending files are those no committed run has taken, up to an arrival time
+(``until``) or a number of files (``files_per_run``). No list of file ids
+passes through the driver: a run's ids are summed up as at most
+:data:`ID_RANGES` ranges, which are pushed down to the Parquet scan.
+
+Lines of files that ``log_files`` does not list yet belong to the collection
+under a null date. Once no listed file is pending, a run stores them aside,
+replacing the earlier state; when their file is listed, they are ingested
+with it under its date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.grammar import DEFAULT_END, DEFAULT_PATTERN, DEFAULT_START, EVENT_FIELDS, check_bounds, inside_interval
+from logsift.functions.grammar import (
+    DEFAULT_END,
+    DEFAULT_PATTERN,
+    DEFAULT_START,
+    EVENT_FIELDS,
+    LOG_GRAMMAR,
+    check_bounds,
+    inside_interval,
+)
 from logsift.operators.events import parse_lines
-from logsift.operators.quality import unparsed_lines
+from logsift.operators.quality import rejection_reason
 from logsift.operators.suite import suite_facts, suite_reports, suite_rollup
-from logsift.session import fresh_dir, path_exists
+from logsift.session import checkpointed, fresh_dir, path_exists
 from logsift.sources import tables
 from logsift.sources.collection import hidden_path, one_per_line, visible_lines
 
 EVENT_COLUMNS = ("line_id", "file_id", "host", "log_date", "line_no", *EVENT_FIELDS)
+EVENT_SCHEMA = (
+    "line_id long, file_id long, host string, log_date date, line_no long, "
+    "time_text string, thread string, level string, logger string, message string"
+)
+QUARANTINE_COLUMNS = ("line_id", "file_id", "line_no", "value", "reason")
+
+# Events and quarantined lines are written by one pass into one table, partitioned by ``kind`` and date.
+STORED_SCHEMA = f"{EVENT_SCHEMA}, value string, reason string, kind string"
+STORED_COLUMNS = (*EVENT_COLUMNS, "value", "reason", "kind")
+
+# Ranges of file ids that a run pushes down to the scan at most.
+ID_RANGES = 64
+
+
+def sorted_out(lines: DataFrame) -> DataFrame:
+    """Every line as an event (``kind`` ``events``: the five fields) or not (``quarantine``: text and reason)."""
+    is_event = F.col("value").rlike(LOG_GRAMMAR)
+    fields = [F.when(is_event, F.regexp_extract("value", LOG_GRAMMAR, i + 1)).alias(n) for i, n in enumerate(EVENT_FIELDS)]
+    return lines.select(
+        "line_id",
+        "file_id",
+        "host",
+        "line_no",
+        *fields,
+        F.when(~is_event, F.col("value")).alias("value"),
+        F.when(~is_event, rejection_reason()).alias("reason"),
+        F.when(is_event, F.lit("events")).otherwise(F.lit("quarantine")).alias("kind"),
+    )
 
 
-def event_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per event line with its host and log date (copies removed)."""
-    parsed = parse_lines(lines.select("line_id", "file_id", "host", "line_no", "value"))
-    return one_per_line(visible_lines(parsed, files, ("log_date",)).select(*EVENT_COLUMNS))
+def _store(rows: DataFrame, path: str) -> None:
+    """Replace ``path`` with ``rows``, copies removed.
+
+    The rebalance gathers each date into files of the advisory partition size
+    and splits busy dates, so the number of files follows the data.
+    """
+    rows = one_per_line(rows.select(*STORED_COLUMNS)).hint("rebalance", "kind", "log_date")
+    rows.write.mode("overwrite").partitionBy("kind", "log_date").parquet(path)
 
 
-def quarantine_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per collection line that is not an event, with a coarse reason."""
-    return one_per_line(unparsed_lines(visible_lines(lines, files)))
+def _stored(spark: SparkSession, path: str, kind: str, more: str = "") -> DataFrame:
+    """The ``kind`` rows of a stored table; ``more`` declares further partition columns."""
+    rows = spark.read.schema(STORED_SCHEMA + more).parquet(path).where(F.col("kind") == kind)
+    return rows.select(*(EVENT_COLUMNS if kind == "events" else QUARANTINE_COLUMNS), *more.split()[1:2])
 
 
 def build_event_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``out_dir/events`` (partitioned by ``log_date``) and ``out_dir/quarantine``; return the events.
+    """Write ``out_dir/lines`` with ``kind=events`` and ``kind=quarantine``, each by ``log_date``; return the events.
 
-    Writing replaces earlier output, so a rerun never duplicates rows. Tasks
-    write their own files per date (no shuffle by date), so a busy date is
-    spread over all tasks instead of landing in one.
+    Writing replaces earlier output, so a rerun never duplicates rows.
     """
-    out_dir = out_dir or fresh_dir(spark, "event-table")
+    path = f"{out_dir or fresh_dir(spark, 'event-table')}/lines"
     lines, files = tables.log_lines(spark, tables_dir), tables.log_files(spark, tables_dir)
-    event_rows(lines, files).write.mode("overwrite").partitionBy("log_date").parquet(f"{out_dir}/events")
-    quarantine_rows(lines, files).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/events").select(*EVENT_COLUMNS)
+    _store(visible_lines(sorted_out(lines), files, ("log_date",)), path)
+    return _stored(spark, path, "events")
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that :func:`build_event_table` set aside: ``(line_id, file_id, line_no, value, reason)``."""
+    return _stored(spark, f"{out_dir}/lines", "quarantine")
 
 
 # --- incremental runs -------------------------------------------------------
@@ -119,19 +169,37 @@ def next_run(
     return run, spark.read.parquet(staged)
 
 
-def run_lines(spark: SparkSession, tables_dir: str, run_files: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The lines a run reads, its visible files' ``(file_id, log_date)``, and its file count.
+def within_ids(ids: DataFrame) -> Column | None:
+    """A condition on ``file_id`` that holds for every id in ``ids`` and few others; ``None`` without ids.
 
-    The range of the run's file ids is pushed down to the Parquet scan, which
-    skips row groups outside it; the join with the run's files then keeps
-    exactly their lines.
+    The span of the ids is cut into :data:`ID_RANGES` slices and each slice
+    gives the range from its least to its greatest id. Parquet skips the row
+    groups outside all ranges; a join then keeps exactly the wanted files.
     """
-    stats = run_files.agg(
-        F.min("file_id").alias("lo"), F.max("file_id").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lines = tables.log_lines(spark, tables_dir).where(F.col("file_id").between(stats["lo"], stats["hi"]))
-    meta = run_files.where(~hidden_path("path")).select("file_id", "log_date")
-    return lines, meta, stats["n"]
+    span = ids.agg(F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).first()
+    if span["lo"] is None:
+        return None
+    width = (span["hi"] - span["lo"]) // ID_RANGES + 1
+    piece = F.floor((F.col("file_id") - F.lit(span["lo"])) / F.lit(width))
+    ranges = ids.groupBy(piece.alias("piece")).agg(F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).collect()
+    return reduce(or_, [F.col("file_id").between(r["lo"], r["hi"]) for r in ranges])
+
+
+def run_lines(spark: SparkSession, tables_dir: str, run_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines a run reads and its visible files' ``(file_id, log_date)``, to be joined on ``file_id``."""
+    lines = tables.log_lines(spark, tables_dir).where(within_ids(run_files))
+    return lines, run_files.where(~hidden_path("path")).select("file_id", "log_date")
+
+
+def unlisted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of files missing from ``log_files``.
+
+    Finding those files reads one narrow column; without any, nothing else is read.
+    """
+    lines, listed = tables.log_lines(spark, tables_dir), tables.log_files(spark, tables_dir).select("file_id")
+    missing = checkpointed(lines.select("file_id").distinct().join(listed, "file_id", "left_anti"))
+    within = within_ids(missing)
+    return lines.where(F.lit(False) if within is None else within).join(listed, "file_id", "left_anti")
 
 
 def _run_partition(df: DataFrame, path: str, run: int) -> None:
@@ -149,22 +217,22 @@ def ingest_increment(
     """Ingest the next files by arrival; returns how many files the run took (0: up to date).
 
     Lines are parsed before they meet the run's files, so the join carries
-    parsed columns; non-event lines go to the quarantine.
+    parsed columns; events and quarantined lines come from the same pass.
+    With no file pending at all, the lines of unlisted files are stored anew.
     """
     run, run_files = next_run(spark, tables.log_files(spark, tables_dir), state_dir, files_per_run, until)
     if run_files is None:
+        if until is None:
+            undated = sorted_out(unlisted_lines(spark, tables_dir)).withColumn("log_date", F.lit(None).cast("date"))
+            _store(undated, f"{state_dir}/unlisted")
         return 0
-    lines, meta, n = run_lines(spark, tables_dir, run_files)
-    parsed = parse_lines(lines.select("line_id", "file_id", "host", "line_no", "value"))
-    events = one_per_line(parsed.join(meta, "file_id").select(*EVENT_COLUMNS))
-    quarantine = one_per_line(unparsed_lines(lines.join(meta.select("file_id"), "file_id", "left_semi")))
-    _run_partition(events, f"{state_dir}/events", run)
-    _run_partition(quarantine, f"{state_dir}/quarantine", run)
+    lines, meta = run_lines(spark, tables_dir, run_files)
+    _store(sorted_out(lines).join(meta, "file_id"), f"{state_dir}/lines/ingest_run={run}")
     # Commit point: the run becomes visible once its file list is in the manifest.
     _run_partition(
         run_files.select("file_id", "arrived_at", hidden_path("path").alias("skipped")), f"{state_dir}/manifest", run
     )
-    return n
+    return run_files.count()
 
 
 def arrival_cuts(files: DataFrame, runs: int) -> list[dt.datetime]:
@@ -180,14 +248,22 @@ def arrival_cuts(files: DataFrame, runs: int) -> list[dt.datetime]:
     return sorted(set(row["q"] or []))
 
 
-def committed(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    """Rows of ``table`` (``events`` or ``quarantine``) from committed runs only."""
+def committed(spark: SparkSession, state_dir: str, kind: str = "events") -> DataFrame:
+    """Rows of ``kind`` (``events`` or ``quarantine``) of committed runs and of files not listed yet."""
     manifest = _manifest(spark, state_dir)
-    df = spark.read.parquet(f"{state_dir}/{table}")
-    if manifest is None:
-        return df.limit(0).drop("ingest_run")
-    runs = manifest.select("ingest_run").distinct()
-    return df.join(runs, "ingest_run", "left_semi").drop("ingest_run")
+    parts = []
+    if manifest is not None:
+        runs = manifest.select("ingest_run").distinct()
+        rows = _stored(spark, f"{state_dir}/lines", kind, ", ingest_run int")
+        parts.append(rows.join(runs, "ingest_run", "left_semi").drop("ingest_run"))
+    if path_exists(spark, f"{state_dir}/unlisted"):
+        rows = _stored(spark, f"{state_dir}/unlisted", kind)
+        # A file listed since then is in a run of its own.
+        parts.append(rows if manifest is None else rows.join(manifest.select("file_id"), "file_id", "left_anti"))
+    columns = EVENT_COLUMNS if kind == "events" else QUARANTINE_COLUMNS
+    if not parts:
+        return spark.createDataFrame([], STORED_SCHEMA).select(*columns)
+    return reduce(DataFrame.unionByName, parts).select(*columns)
 
 
 def ingest_until_current(
@@ -204,12 +280,9 @@ def ingest_until_current(
     """
     state_dir = state_dir or fresh_dir(spark, "ingest")
     for until in [*(cuts or []), None]:
-        # Without a file cap one run takes every file pending before the cut.
-        while ingest_increment(spark, tables_dir, state_dir, files_per_run, until) and files_per_run is not None:
+        while ingest_increment(spark, tables_dir, state_dir, files_per_run, until):
             pass
-    if not path_exists(spark, f"{state_dir}/events"):
-        return spark.createDataFrame([], parse_lines(tables.log_lines(spark, tables_dir)).select(*EVENT_COLUMNS).schema)
-    return committed(spark, state_dir, "events").select(*EVENT_COLUMNS)
+    return committed(spark, state_dir)
 
 
 def incremental_event_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -222,6 +295,15 @@ def incremental_event_ingest(spark: SparkSession, tables_dir: str, state_dir: st
 
 
 ROLLUP_KEYS = ("log_date", "level", "hour", "matches", "inside", "first")
+REPORT_SCHEMA = "log_date date, report string, key string, n long, position int"
+
+
+def _merged_reports(rollups: DataFrame) -> DataFrame:
+    """Per-day reports from rollups of disjoint sets of lines."""
+    merged = rollups.groupBy(*ROLLUP_KEYS).agg(
+        F.sum("n").cast("long").alias("n"), F.max("max_len").cast("long").alias("max_len")
+    )
+    return suite_reports(merged, ("log_date",))
 
 
 def upsert_daily_reports(
@@ -244,43 +326,60 @@ def upsert_daily_reports(
     earlier runs' rollups of the same dates and replaces those dates'
     partitions of ``state_dir/reports`` (dynamic partition overwrite), so
     groups that vanished leave no stale rows and other dates are untouched.
-    The manifest entry commits the run. Work per run grows with the new
-    files, not with the dates they touch. One ``state_dir`` serves one set
-    of ``pattern``, ``start`` and ``end``. Returns the number of files taken
-    (0: up to date).
+    The manifest entry commits the run. One ``state_dir`` serves one set of
+    ``pattern``, ``start`` and ``end``. Returns the number of files taken.
+
+    A call that finds no file pending (0: up to date) replaces
+    ``state_dir/undated``, the reports of lines without a date, which
+    include those of files not listed yet. Read both with :func:`daily_reports`.
     """
     check_bounds(start, end)
+
+    def rollup_of(events: DataFrame) -> DataFrame:
+        facts = suite_facts(events, F.col("message").rlike(pattern), inside_interval(start, end), group=("log_date",))
+        return suite_rollup(facts, ("log_date",))
+
     run, run_files = next_run(spark, tables.log_files(spark, tables_dir), state_dir, files_per_run, until)
     if run_files is None:
+        if until is None:
+            unlisted = parse_lines(unlisted_lines(spark, tables_dir)).withColumn("log_date", F.lit(None).cast("date"))
+            undated = rollup_of(unlisted)
+            if run > 1:
+                stored = spark.read.parquet(f"{state_dir}/rollups").where(
+                    (F.col("ingest_run") < run) & F.col("log_date").isNull()
+                )
+                undated = undated.unionByName(stored.drop("ingest_run"))
+            _merged_reports(undated).write.mode("overwrite").parquet(f"{state_dir}/undated")
         return 0
-    lines, meta, n = run_lines(spark, tables_dir, run_files)
-    events = parse_lines(lines).join(meta, "file_id")
-    facts = suite_facts(events, F.col("message").rlike(pattern), inside_interval(start, end), group=("log_date",))
-    _run_partition(suite_rollup(facts, ("log_date",)), f"{state_dir}/rollups", run)
+    lines, meta = run_lines(spark, tables_dir, run_files)
+    _run_partition(rollup_of(parse_lines(lines).join(meta, "file_id")), f"{state_dir}/rollups", run)
     # Runs are numbered after the last committed one, so every earlier run is committed.
     rollups = spark.read.parquet(f"{state_dir}/rollups").where(F.col("ingest_run") <= run)
     # One row per calendar day the run's files cover: bounded by the calendar, safe to broadcast.
-    dates = rollups.where(F.col("ingest_run") == run).select(F.col("log_date").alias("_date")).distinct()
-    touched = rollups.join(F.broadcast(dates), F.col("log_date").eqNullSafe(F.col("_date")), "left_semi")
-    merged = touched.groupBy(*ROLLUP_KEYS).agg(
-        F.sum("n").cast("long").alias("n"), F.max("max_len").cast("long").alias("max_len")
-    )
-    reports = suite_reports(merged, ("log_date",))
+    dates = rollups.where(F.col("ingest_run") == run).select("log_date").distinct()
     (
-        reports.write.mode("overwrite")
+        _merged_reports(rollups.join(F.broadcast(dates), "log_date", "left_semi"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_date")
         .parquet(f"{state_dir}/reports")
     )
     # Commit point: the run counts as done once its file list is in the manifest.
     _run_partition(run_files.select("file_id", "arrived_at"), f"{state_dir}/manifest", run)
-    return n
+    return run_files.count()
+
+
+def daily_reports(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The per-day report table kept by :func:`upsert_daily_reports`: ``(log_date, report, key, n, position)``."""
+    parts = [f"{state_dir}/{name}" for name in ("reports", "undated") if path_exists(spark, f"{state_dir}/{name}")]
+    tables_ = [spark.read.schema(REPORT_SCHEMA).parquet(path) for path in parts]
+    return reduce(DataFrame.unionByName, tables_, spark.createDataFrame([], REPORT_SCHEMA))
 
 
 def daily_report_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The per-day report table after catching up with every arrival in four runs of about a quarter each."""
     state_dir = state_dir or fresh_dir(spark, "daily-reports")
     for until in [*arrival_cuts(tables.log_files(spark, tables_dir), 4), None]:
-        # Without a file cap one run takes every file pending before the cut.
-        upsert_daily_reports(spark, tables_dir, state_dir, until=until)
-    return spark.read.parquet(f"{state_dir}/reports").select("log_date", "report", "key", "n", "position")
+        while upsert_daily_reports(spark, tables_dir, state_dir, until=until):
+            pass
+    return daily_reports(spark, state_dir)

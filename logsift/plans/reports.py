@@ -194,4 +194,4 @@ def write_single_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     path = _out(spark, out_dir, "single")
     ordered = rep.order_report(rep.level_counts(collection_events(spark, tables_dir)))
     _write_single_csv(ordered, path, ["position"], ["level", "n"])
-    return ordered
+    return rep.order_report(read_report(spark, path, "level", "n"))

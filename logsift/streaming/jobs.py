@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logsift.functions.grammar import LOG_GRAMMAR, hour_int, minute_text, valid_time
 from logsift.operators.events import parse_lines
 from logsift.operators.suite import suite_facts, suite_reports, write_suite
+from logsift.plans.ingest import EVENT_SCHEMA
 from logsift.session import fresh_dir, path_exists
 from logsift.sources import tables
 from logsift.sources.collection import visible_lines
@@ -324,9 +325,7 @@ def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream-ingest", start_event_ingest, line_stream(spark, tables_dir), _files(spark, tables_dir))
     cols = ["line_id", "file_id", "host", "log_date", "line_no", "time_text", "thread", "level", "logger", "message"]
     if not path_exists(spark, f"{out}/events"):
-        from logsift.plans.ingest import EVENT_COLUMNS
-
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in EVENT_COLUMNS))
+        return spark.createDataFrame([], EVENT_SCHEMA)
     return spark.read.parquet(f"{out}/events").select(*cols)
 
 

@@ -72,18 +72,18 @@ def test_event_table_rerun_replaces_output(spark, folder, tmp_path):
     out = str(tmp_path / "table")
     first = ingest.build_event_table(spark, folder, out).count()
     assert ingest.build_event_table(spark, folder, out).count() == first
-    assert spark.read.parquet(f"{out}/quarantine").count() > 0
+    assert ingest.quarantined(spark, out).count() > 0
 
 
 def test_daily_upserts_equal_reports_by_day_and_reruns_change_nothing(spark, folder, tmp_path):
     state = str(tmp_path / "daily")
     while ingest.upsert_daily_reports(spark, folder, state, files_per_run=6):
         pass
-    table = spark.read.parquet(f"{state}/reports").select("log_date", "report", "key", "n", "position")
+    table = ingest.daily_reports(spark, state)
     before = _rows(table)
     assert before == _rows(suite.report_suite_by_day(spark, folder))
     assert ingest.upsert_daily_reports(spark, folder, state, files_per_run=6) == 0
-    assert _rows(spark.read.parquet(f"{state}/reports").select(*table.columns)) == before
+    assert _rows(ingest.daily_reports(spark, state)) == before
 
 
 def test_daily_upsert_run_stopped_before_its_commit_is_redone_without_double_counting(
@@ -97,7 +97,7 @@ def test_daily_upsert_run_stopped_before_its_commit_is_redone_without_double_cou
     monkeypatch.setattr(ingest, "_run_partition", real)
     while ingest.upsert_daily_reports(spark, folder, state, files_per_run=4):
         pass
-    table = spark.read.parquet(f"{state}/reports").select("log_date", "report", "key", "n", "position")
+    table = ingest.daily_reports(spark, state)
     assert _rows(table) == _rows(suite.report_suite_by_day(spark, folder))
 
 
@@ -111,3 +111,32 @@ def test_a_file_listed_late_with_an_early_arrival_is_ingested(spark, tmp_path):
     both = write_tables(spark, str(tmp_path / "both"), lines, early)
     assert ingest.ingest_increment(spark, both, state) == 1
     assert {r.line_id for r in ingest.committed(spark, state, "events").collect()} == {1, 2}
+
+
+def test_lines_of_an_unlisted_file_are_kept_without_a_date_until_it_is_listed(spark, tmp_path):
+    event = "10:00:00.000 [main] INFO  App$ - started"
+    lines, files = make_tables(spark, [(1, 1, event), (2, 2, event), (3, 2, "no event")])
+    first = write_tables(spark, str(tmp_path / "first"), lines, files.where("file_id = 1"))
+    both = write_tables(spark, str(tmp_path / "both"), lines, files)
+    events, daily = str(tmp_path / "events"), str(tmp_path / "daily")
+    for folder, dated in ((first, {1: True, 2: False}), (both, {1: True, 2: True})):
+        got = ingest.ingest_until_current(spark, folder, events)
+        assert {r.line_id: r.log_date is not None for r in got.collect()} == dated
+        assert [r.line_id for r in ingest.committed(spark, events, "quarantine").collect()] == [3]
+        assert _rows(got) == _rows(ingest.build_event_table(spark, folder))
+        assert _rows(ingest.daily_report_upsert(spark, folder, daily)) == _rows(suite.report_suite_by_day(spark, folder))
+
+
+def test_a_collection_without_events_gives_empty_tables(spark, tmp_path):
+    lines, files = make_tables(spark, ["no event"])
+    folder = write_tables(spark, str(tmp_path / "t"), lines, files)
+    assert ingest.build_event_table(spark, folder).collect() == []
+    assert ingest.incremental_event_ingest(spark, folder).collect() == []
+    assert ingest.daily_report_upsert(spark, folder).collect() == []
+
+
+def test_a_run_reads_only_row_groups_that_can_hold_its_files(spark, tmp_path):
+    ids = spark.createDataFrame([(1,), (2,), (900,), (1000,)], "file_id long")
+    kept = spark.range(1, 1001).withColumnRenamed("id", "file_id").where(ingest.within_ids(ids))
+    assert [r.file_id for r in kept.orderBy("file_id").collect()] == [1, 2, 900, 1000]
+    assert ingest.within_ids(ids.limit(0)) is None
