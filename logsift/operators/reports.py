@@ -69,6 +69,18 @@ def level_counts_in_interval(
     return _count_lines(picked, ["level"], dedupe)
 
 
+def level_counts_wrapping(
+    events: DataFrame, pattern: str = DEFAULT_PATTERN, start: str = "22:00:00.000", end: str = "06:00:00.000"
+) -> DataFrame:
+    """Like :func:`level_counts_in_interval`, but ``start > end`` means an interval that runs past midnight."""
+    if start <= end:
+        return level_counts_in_interval(events, pattern, start, end)
+    check_bounds(start, end)
+    time = F.col("time_text")
+    inside = valid_time() & ((time > start) | (time < end))
+    return _count_lines(events.where(inside & F.col("message").rlike(pattern)), ["level"], True)
+
+
 def hourly_counts(events: DataFrame, pattern: str = DEFAULT_PATTERN, dedupe: bool = True) -> DataFrame:
     """Matching events per hour text (``'07'``, ``'27'``), all levels: ``(hour, n)``."""
     picked = events.where(F.col("message").rlike(pattern)).select("line_id", hour_text().alias("hour"))

@@ -30,23 +30,29 @@ def suite_facts(
     group: Sequence[str] = (),
     first_record: Column | None = None,
     record_key: Sequence[str] = ("line_id",),
+    hour: Column | None = None,
+    measured: str = "logger",
 ) -> DataFrame:
     """Narrow events to the attributes the reports need, one row per record.
 
     ``first_record`` marks records that count for job1, job3 and job4 (the
     first match of a line) when the hourly reports count every match.
+    ``hour`` is the hour's text (default: the time's first two characters)
+    and ``measured`` the field whose length job4 reports. Without a
+    ``record_key`` every row counts, so nothing is shuffled to remove copies.
     """
     first = first_record if first_record is not None else F.lit(True)
-    return events.select(
+    facts = events.select(
         *record_key,
         *group,
         "level",
-        hour_text().alias("hour"),
+        (hour_text() if hour is None else hour).alias("hour"),
         matches.alias("matches"),
         inside.alias("inside"),
         first.alias("first"),
-        nonspace_length("logger").alias("logger_len"),
-    ).distinct()
+        nonspace_length(measured).alias("logger_len"),
+    )
+    return facts.distinct() if record_key else facts
 
 
 def suite_rollup(facts: DataFrame, group: Sequence[str] = ()) -> DataFrame:

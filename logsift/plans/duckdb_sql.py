@@ -444,3 +444,92 @@ SELECT host, log_date, gap_ms,
        printf('%02d:%02d:%02d.%03d', e // 3600000, e % 3600000 // 60000, e % 60000 // 1000, e % 1000) AS gap_end
 FROM r WHERE rn = 1"""
 )
+
+WRAPPING_INTERVAL_REPORT_SQL = (
+    EVENTS_CTE
+    + r"SELECT level, count(*) AS n FROM vev WHERE regexp_matches(message, '[\w]+') "
+    + "AND (time_text > '22:00:00.000' OR time_text < '06:00:00.000') GROUP BY level"
+)
+
+# A trace header or "Caused by:" line, with Java's \s spelled out.
+EXCEPTION_RE2 = (
+    r"^[ \t\n\x0B\f\r]*(?:Caused[ \t\n\x0B\f\r]by:[ \t\n\x0B\f\r])?"
+    r"([A-Za-z_$][\w$]*(?:\.[A-Za-z_$][\w$]*)+)(?::|[ \t\n\x0B\f\r]*$)"
+)
+
+STACK_TRACE_SUMMARY_SQL = (
+    EVENTS_CTE
+    + f""", marked AS (
+  SELECT c.*, e.line_id AS event_id,
+         e.line_id IS NULL AND regexp_matches(c.value, '{EXCEPTION_RE2}') AS is_exception,
+         regexp_extract(c.value, '{EXCEPTION_RE2}', 1) AS exception_class
+  FROM coll c LEFT JOIN ev e ON c.line_id = e.line_id),
+attached AS (
+  SELECT exception_class, is_exception,
+         last_value(event_id IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY line_no, line_id) AS owner
+  FROM marked)
+SELECT e.logger, e.level, exception_class, count(*) AS n, count(DISTINCT owner) AS n_events
+FROM attached LEFT JOIN ev e ON owner = e.line_id WHERE is_exception GROUP BY ALL"""
+)
+
+TIMED_CTE = EVENTS_CTE + """, timed AS (
+  SELECT line_id, CAST(CAST(log_date AS VARCHAR) || ' ' || time_text AS TIMESTAMP) AS log_time FROM vev
+  WHERE log_date IS NOT NULL)"""
+
+MERGED_TIMELINE_SQL = (
+    TIMED_CTE
+    + """, carried AS (
+  SELECT c.*, last_value(t.log_time IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY line_no, c.line_id) AS log_time
+  FROM coll c LEFT JOIN timed t ON c.line_id = t.line_id)
+SELECT row_number() OVER (ORDER BY log_time NULLS LAST, host, file_id, line_no, line_id) AS position,
+       log_time, host, line_id, value FROM carried"""
+)
+
+ERROR_CONTEXT_LINES_SQL = (
+    EVENTS_CTE
+    + r""", marked AS (
+  SELECT line_id, file_id, line_no, value,
+         line_id IN (SELECT line_id FROM ev WHERE level = 'ERROR' AND regexp_matches(message, '[\w]+')) AS is_hit
+  FROM coll),
+near AS (
+  SELECT *, bool_or(is_hit) OVER (PARTITION BY file_id ORDER BY line_no, line_id
+                                  ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS shown FROM marked)
+SELECT line_id, file_id, line_no, value, is_hit FROM near WHERE shown"""
+)
+
+ERROR_EPISODES_SQL = (
+    TIMED_CTE
+    + """, errors AS (SELECT host, logger, log_time FROM timed JOIN ev USING (line_id) WHERE level = 'ERROR'),
+gaps AS (
+  SELECT *, coalesce(log_time - lag(log_time) OVER h > INTERVAL 5 MINUTE, true) AS opens
+  FROM errors WINDOW h AS (PARTITION BY host ORDER BY log_time, logger)),
+numbered AS (
+  SELECT host, logger, log_time, sum(opens::INT) OVER (PARTITION BY host ORDER BY log_time) AS episode FROM gaps),
+per_logger AS (
+  SELECT host, episode, logger, min(log_time) AS a, max(log_time) AS b, count(*) AS k FROM numbered GROUP BY ALL)
+SELECT host, min(a) AS start_time, max(b) AS end_time, CAST(sum(k) AS BIGINT) AS n,
+       first(logger ORDER BY k DESC, logger) AS top_logger
+FROM per_logger GROUP BY host, episode"""
+)
+
+FIRST_SEEN_ERROR_MESSAGES_SQL = (
+    EVENTS_CTE
+    + """, t AS (
+  SELECT regexp_replace(message, '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g') AS template, log_date
+  FROM ev WHERE level = 'ERROR' AND log_date IS NOT NULL),
+f AS (SELECT *, min(log_date) OVER (PARTITION BY template) AS first_date FROM t)
+SELECT template, first_date, count(*) FILTER (WHERE log_date = first_date) AS n_first_day, count(*) AS n
+FROM f GROUP BY ALL"""
+)
+
+LOGGER_ERROR_RATE_CHANGE_SQL = (
+    EVENTS_CTE
+    + """, d AS (
+  SELECT logger, log_date, count(*) AS n_events, count(*) FILTER (WHERE level = 'ERROR') AS n_error,
+         n_error / n_events AS error_share
+  FROM ev WHERE log_date IS NOT NULL GROUP BY ALL),
+u AS (
+  SELECT *, avg(error_share) OVER (PARTITION BY logger ORDER BY log_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+    AS usual_share FROM d)
+SELECT *, coalesce(error_share - 2 * usual_share > 1e-9, false) AS jumped FROM u"""
+)

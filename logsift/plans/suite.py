@@ -10,11 +10,19 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.grammar import DEFAULT_END, DEFAULT_PATTERN, DEFAULT_START, check_bounds, inside_interval
+from logsift.functions.grammar import (
+    DEFAULT_END,
+    DEFAULT_PATTERN,
+    DEFAULT_START,
+    LOG_GRAMMAR,
+    check_bounds,
+    inside_interval,
+)
 from logsift.operators import requests as rq
 from logsift.operators.events import events_of
 from logsift.operators.suite import suite_facts, suite_reports, suite_rollup, write_suite
@@ -42,16 +50,99 @@ def report_suite(
     and fails the run when any report fails.
     """
     check_bounds(start, end)
+    ev = events_of(tables.log_lines(spark, tables_dir), tables.log_files(spark, tables_dir))
+    return _deliver(suite_facts(ev, F.col("message").rlike(pattern), inside_interval(start, end)), out_dir)
+
+
+def _deliver(facts: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write the five reports of ``facts`` into a new folder and return their rows."""
+    spark = facts.sparkSession
     out_dir = out_dir or fresh_dir(spark, "suite")
     refuse_existing(spark, out_dir)
-    ev = events_of(tables.log_lines(spark, tables_dir), tables.log_files(spark, tables_dir))
-    facts = suite_facts(ev, F.col("message").rlike(pattern), inside_interval(start, end))
-    rollup = checkpointed(suite_rollup(facts))
-    reports = suite_reports(rollup)
+    reports = suite_reports(checkpointed(suite_rollup(facts)))
     write_suite(reports, out_dir)
     return reports
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a log line is read: its grammar (a Java regex), the group of each field, and the field job4 measures.
+
+    ``measured`` is one of ``level``, ``logger`` and ``message``.
+    """
+
+    grammar: str = LOG_GRAMMAR
+    time: int = 1
+    level: int = 3
+    logger: int = 4
+    message: int = 5
+    measured: str = "logger"
+
+    def records(self, lines: DataFrame, *keep: str) -> DataFrame:
+        """Every non-overlapping match in ``value``, numbered from 0 per line in ``record_no``."""
+        groups = {"time_text": self.time, "level": self.level, "logger": self.logger, "message": self.message}
+        fields = [F.regexp_extract_all("value", F.lit(self.grammar), i).alias(n) for n, i in groups.items()]
+        found = lines.select(*keep, F.posexplode(F.arrays_zip(*fields)).alias("record_no", "_record"))
+        return found.select(*keep, "record_no", *[F.col("_record")[n].alias(n) for n in groups])
+
+
+# Logs whose lines may be indented, with any upper-case level and any logger name; job4 measures messages.
+OPEN_LAYOUT = Layout(
+    r"^\s*((\d{2}):\d{2}:\d{2}\.\d{3})\s\[([^\]]*)\]\s([A-Z]+)\s+(\S+)\s-\s(.*)", 1, 4, 5, 6, "message"
+)
+
+
+def _layout_facts(
+    lines: DataFrame, layout: Layout, pattern: str, start: str, end: str, line_key: tuple[str, ...]
+) -> DataFrame:
+    check_bounds(start, end)
+    return suite_facts(
+        layout.records(lines, *line_key),
+        F.col("message").rlike(pattern),
+        inside_interval(start, end),
+        first_record=F.col("record_no") == 0,
+        record_key=(*line_key, "record_no") if line_key else (),
+        hour=F.substring_index("time_text", ":", 1),
+        measured=layout.measured,
+    )
+
+
+def layout_report_suite(
+    spark: SparkSession,
+    tables_dir: str,
+    layout: Layout = OPEN_LAYOUT,
+    pattern: str = DEFAULT_PATTERN,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The five reports for logs of another layout: ``(report, key, n, position)``.
+
+    The hourly reports count every match in a line, the others the first.
+    The hour is the time's text before its first colon. Folders are written as by :func:`report_suite`.
+    """
+    return _deliver(_layout_facts(_collection(spark, tables_dir), layout, pattern, start, end, ("line_id",)), out_dir)
+
+
+def folder_report_suite(
+    spark: SparkSession,
+    logs_dir: str,
+    layout: Layout = Layout(),
+    pattern: str = DEFAULT_PATTERN,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The five reports straight from a folder of plain or gzip text logs: ``(report, key, n, position)``.
+
+    Lines end at LF, CR or CRLF; files and folders named ``_*`` or ``.*`` are
+    skipped and a byte-order mark opening a file is dropped. Each line is one
+    row, so the reports are a single aggregation over the scan.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(logs_dir)
+    return _deliver(_layout_facts(lines, layout, pattern, start, end, ()), out_dir)
+
+
 def report_suite_by_day(
     spark: SparkSession,
     tables_dir: str,
