@@ -132,8 +132,3 @@ def inside_interval(start: str, end: str, time_text: Column | str = "time_text")
     """``start < time_text < end`` as text, for valid times only; no wrap past midnight."""
     t = F.col(time_text) if isinstance(time_text, str) else time_text
     return (t > F.lit(start)) & (t < F.lit(end)) & valid_time(t)
-
-
-def check_java_regex(spark, pattern: str) -> None:
-    """Fail early, on the driver, when ``pattern`` is not a valid Java regex."""
-    spark.range(1).select(F.regexp_extract(F.lit(""), pattern, 0)).collect()

@@ -1,11 +1,11 @@
 """Stored report requests: validation and running many parameter sets at once.
 
 ``report_requests`` is a small control table of parameter sets (grammar,
-pattern, interval, levels, bucket width, output folder). Validation reads it
-to the driver, because whether a text is a Java regex, and how many groups
-it has, is decided by compiling it. Running the valid requests does not loop
-over them: for each distinct grammar the lines are parsed once, and every
-request applying that grammar becomes a literal predicate on the parsed
+pattern, interval, levels, bucket width, output folder). Spark checks the
+requests; the valid ones are read to the driver, because their patterns
+become part of the query plan. Running them does not loop over them: for
+each distinct grammar the lines are parsed once, and every request applying
+that grammar becomes a literal predicate on the parsed
 records, tagged with its id in the same pass. A line is therefore scanned
 once per distinct grammar, not once per request.
 """
@@ -15,10 +15,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.grammar import EVENT_FIELDS, LEVELS, LOG_GRAMMAR, is_valid_bound, inside_interval, valid_time
+from logsift.functions.grammar import EVENT_FIELDS, LEVELS, LOG_GRAMMAR, inside_interval, valid_time
 
 
 @dataclass(frozen=True)
@@ -59,54 +59,50 @@ def load_requests(requests: DataFrame) -> list[Request]:
     ]
 
 
-def _group_count(spark: SparkSession, regex: str) -> int | None:
-    """Number of groups of a Java regex, or None when it does not compile."""
-    jvm = spark.sparkContext._jvm
-    try:
-        return int(jvm.java.util.regex.Pattern.compile(regex).matcher("").groupCount())
-    except Exception:
-        return None
-
-
-def request_problem(spark: SparkSession, req: Request, earlier_out_dirs: set[str]) -> str | None:
-    """The first failing check of a request, or None when it can run."""
-    if req.pattern is None or _group_count(spark, req.pattern) is None:
-        return "bad_pattern"
-    if req.line_pattern is not None:
-        groups = _group_count(spark, req.line_pattern)
-        if groups is None or groups < 5:
-            return "bad_grammar"
-    if not (is_valid_bound(req.start_time) and is_valid_bound(req.end_time)):
-        return "bad_time"
-    if req.levels is not None and any(level not in LEVELS for level in req.levels):
-        return "bad_levels"
-    if req.bucket_ms is not None and not (1 <= req.bucket_ms <= 86_400_000):
-        return "bad_bucket"
-    if req.out_dir in earlier_out_dirs:
-        return "duplicate_out_dir"
-    return None
-
-
-def validate_requests(spark: SparkSession, requests: DataFrame) -> DataFrame:
+def compiles(regex: Column) -> Column:
+    """True for a text that is a Java regex."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), regex).isNotNull()
+
+
+def group_count(regex: Column) -> Column:
+    """Number of capturing groups of a valid Java regex.
+
+    Quoted text, escapes and character classes are taken out first; what is
+    left opens a group with each ``(`` that no ``?`` follows and each ``(?<name>``.
+    """
+    for part in (r"(?s)\\Q.*?(\\E|\z)", r"(?s)\\.", r"\[\^?\]?([^\[\]]|\[[^\[\]]*\])*\]"):
+        regex = F.regexp_replace(regex, part, "_")
+    return F.regexp_count(regex, F.lit(r"\((?!\?)|\(\?<(?![=!])"))
+
+
+def with_reason(requests: DataFrame) -> DataFrame:
+    """The requests with ``reason``: the first failing check, or null when the request can run."""
+
+    def bound(name: str) -> Column:
+        return F.coalesce(F.col(name).rlike(r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"), F.lit(False))
+
+    grammar = F.col("line_pattern")
+    known_level = lambda level: F.coalesce(level.isin(*LEVELS), F.lit(False))
+    same_folder = Window.partitionBy("out_dir").orderBy("request_id")
+    reason = (
+        F.when(F.col("pattern").isNull() | ~compiles(F.col("pattern")), "bad_pattern")
+        .when(grammar.isNotNull() & (~compiles(grammar) | (group_count(grammar) < 5)), "bad_grammar")
+        .when(~(bound("start_time") & bound("end_time")), "bad_time")
+        .when(~F.forall("levels", known_level), "bad_levels")
+        .when(~F.col("bucket_ms").between(1, 86_400_000), "bad_bucket")
+        .when(F.row_number().over(same_folder) > 1, "duplicate_out_dir")
+    )
+    return requests.withColumn("reason", reason)
+
+
+def validate_requests(requests: DataFrame) -> DataFrame:
     """One row per request: ``(request_id, name, valid, reason)``, reason null when valid."""
-    seen: set[str] = set()
-    out = []
-    for req in load_requests(requests):
-        reason = request_problem(spark, req, seen)
-        seen.add(req.out_dir)
-        out.append((req.request_id, req.name, reason is None, reason))
-    return spark.createDataFrame(out, "request_id long, name string, valid boolean, reason string")
+    return with_reason(requests).select("request_id", "name", F.col("reason").isNull().alias("valid"), "reason")
 
 
-def valid_requests(spark: SparkSession, requests: DataFrame) -> list[Request]:
+def valid_requests(requests: DataFrame) -> list[Request]:
     """The requests that pass every check, in ``request_id`` order."""
-    seen: set[str] = set()
-    good = []
-    for req in load_requests(requests):
-        if request_problem(spark, req, seen) is None:
-            good.append(req)
-        seen.add(req.out_dir)
-    return good
+    return load_requests(with_reason(requests).where(F.col("reason").isNull()))
 
 
 def records(lines: DataFrame, grammar: str, all_matches: bool) -> DataFrame:

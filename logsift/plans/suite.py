@@ -169,7 +169,7 @@ def report_suite_by_day(
 
 def validate_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored request with whether it can run and, if not, why."""
-    return rq.validate_requests(spark, tables.report_requests(spark, tables_dir))
+    return rq.validate_requests(tables.report_requests(spark, tables_dir))
 
 
 def _collection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,13 +178,13 @@ def _collection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_interval_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every valid request, matching events per level inside its interval."""
-    reqs = rq.valid_requests(spark, tables.report_requests(spark, tables_dir))
+    reqs = rq.valid_requests(tables.report_requests(spark, tables_dir))
     return rq.request_interval_counts(_collection(spark, tables_dir), reqs)
 
 
 def request_level_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every valid request with a bucket width, events and matches per bucket and level."""
-    reqs = rq.valid_requests(spark, tables.report_requests(spark, tables_dir))
+    reqs = rq.valid_requests(tables.report_requests(spark, tables_dir))
     return rq.request_level_distribution(_collection(spark, tables_dir), reqs)
 
 
@@ -196,7 +196,7 @@ def report_suite_by_request(spark: SparkSession, tables_dir: str, reports_root:
     a request whose folders cannot be written is logged and does not stop
     the others.
     """
-    reqs = rq.valid_requests(spark, tables.report_requests(spark, tables_dir))
+    reqs = rq.valid_requests(tables.report_requests(spark, tables_dir))
     if not reqs:
         return spark.createDataFrame([], "request_id long, report string, key string, n long, position int")
     root = reports_root or fresh_dir(spark, "requests")

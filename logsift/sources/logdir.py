@@ -21,21 +21,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsift.session import scratch_root
+from logsift.session import fresh_dir
 
-# Splits whose offsets are broadcast at most; beyond it the offsets are joined by a shuffle.
-MAX_BROADCAST_SPLITS = 200_000
 
-
-def read_log_directory(
-    spark: SparkSession, path: str, recursive: bool = True, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
-) -> DataFrame:
+def read_log_directory(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Every line of every visible file under ``path``: ``(path, line_no, value)``.
 
-    The per-split offsets are checkpointed to the session's shared checkpoint
-    folder (one pass over the files) and counted. The scan that returns the
-    lines joins them by a broadcast while there are at most
-    ``max_broadcast_splits`` of them, so the text is never shuffled.
+    The per-split offsets are written to the session's shared checkpoint
+    folder (one pass over the files) and joined by the scan that returns the
+    lines. The planner knows the size of the written offsets and broadcasts
+    them below the session's threshold; reports that need no line numbers
+    read the folder without this step.
     """
     reader = spark.read.option("lineSep", "\n")
     if recursive:
@@ -52,10 +48,9 @@ def read_log_directory(
     offsets = splits.select(
         "path", "block", "first_seq", "n", (lines_before - F.col("first_seq") + F.lit(1)).alias("base")
     )
-    scratch_root(spark)
-    offsets = offsets.checkpoint(eager=True)
-    if offsets.count() <= max_broadcast_splits:
-        offsets = F.broadcast(offsets)
+    written = fresh_dir(spark, "line-offsets")
+    offsets.write.parquet(written)
+    offsets = spark.read.schema(offsets.schema).parquet(written)
     # The returned lines are computed later. Should the splits differ by then
     # (other split settings, changed files), a row misses its split or falls
     # outside the split's id range, and the job fails instead of numbering wrongly.

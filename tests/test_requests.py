@@ -34,7 +34,7 @@ def test_validation_reasons_in_order(spark):
         (9, "reversed", None, r"\w+", "18:00:00.000", "09:00:00.000", ["ERROR"], 86_400_000, "/r/h"),
         (10, "dup-of-invalid", None, r"\w+", "00:00:00.000", "12:00:00.000", None, None, "/r/b"),
     ]
-    got = rq.validate_requests(spark, spark.createDataFrame(rows, SCHEMA)).orderBy("request_id").collect()
+    got = rq.validate_requests(spark.createDataFrame(rows, SCHEMA)).orderBy("request_id").collect()
     assert [(r.valid, r.reason) for r in got] == [
         (True, None),
         (False, "bad_pattern"),
@@ -53,7 +53,7 @@ def test_validation_reasons_in_order(spark):
 def stored(spark):
     folder = os.path.join(data_root(), "sf0.001")
     lines, files = tables.log_lines(spark, folder), tables.log_files(spark, folder)
-    reqs = rq.valid_requests(spark, tables.report_requests(spark, folder))
+    reqs = rq.valid_requests(tables.report_requests(spark, folder))
     return folder, lines, files, reqs
 
 

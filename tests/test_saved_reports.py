@@ -80,16 +80,29 @@ def test_rank_and_merge_hourly(lines):
     assert merged == [("07", 5, 1), ("09", 5, 1)]
 
 
-def test_consistency_checks(lines):
-    # Run 2's job3 is unusable, so its levels count 0; run 3 lacks job3, so its total is 0.
-    got = sorted((r.run_id, r.check, r.detail or "") for r in sr.saved_report_consistency(lines).collect())
+def test_consistency_checks(spark, lines):
+    # Run 2's job3 is unusable and run 3 lacks it, so nothing is compared with it.
+    # Run 4's job3 is usable, counts fewer lines than job2 and has no WARN, which counts 0.
+    p0 = "part-r-00000"
+    fourth = [
+        (4, "job1", p0, 1, "INFO,2"),
+        (4, "job1", p0, 2, "WARN,1"),
+        (4, "job2", p0, 1, f"07,{2**63 - 1}"),
+        (4, "job2", p0, 2, f"08,{2**63 - 1}"),
+        (4, "job3", p0, 1, "INFO,2"),
+    ]
+    got = sorted(
+        (r.run_id, r.check, r.detail or "") for r in sr.saved_report_consistency(lines.union(_lines(spark, fourth))).collect()
+    )
     assert got == [
-        (2, "job1_exceeds_job3", "WARN"),
-        (3, "hourly_exceeds_total", ""),
         (3, "missing_report", "job1"),
         (3, "missing_report", "job2a"),
         (3, "missing_report", "job3"),
         (3, "missing_report", "job4"),
+        (4, "hourly_exceeds_total", ""),
+        (4, "job1_exceeds_job3", "WARN"),
+        (4, "missing_report", "job2a"),
+        (4, "missing_report", "job4"),
     ]
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from log_tables import data_root
-from logsift.plans import analysis, duckdb_sql as sql, ingest, insights, reports, saved, suite
+from logsift.plans import analysis, duckdb_sql as sql, ingest, insights, investigation, reports, saved, suite
 
 TABLES = ("log_lines", "log_files", "report_lines", "report_requests", "incident_labels")
 
@@ -63,6 +63,13 @@ CASES = {
     "rank_saved_hourly_report": (saved.rank_saved_hourly_report, sql.RANK_SAVED_HOURLY_REPORT_SQL),
     "merge_saved_hourly_reports": (saved.merge_saved_hourly_reports, sql.MERGE_SAVED_HOURLY_REPORTS_SQL),
     "saved_report_consistency": (saved.saved_report_consistency, sql.SAVED_REPORT_CONSISTENCY_SQL),
+    "wrapping_interval_report": (investigation.wrapping_interval_report, sql.WRAPPING_INTERVAL_REPORT_SQL),
+    "stack_trace_summary": (investigation.stack_trace_summary, sql.STACK_TRACE_SUMMARY_SQL),
+    "merged_timeline": (investigation.merged_timeline, sql.MERGED_TIMELINE_SQL),
+    "error_context_lines": (investigation.error_context_lines, sql.ERROR_CONTEXT_LINES_SQL),
+    "error_episodes": (investigation.error_episodes, sql.ERROR_EPISODES_SQL),
+    "first_seen_error_messages": (investigation.first_seen_error_messages, sql.FIRST_SEEN_ERROR_MESSAGES_SQL),
+    "logger_error_rate_change": (investigation.logger_error_rate_change, sql.LOGGER_ERROR_RATE_CHANGE_SQL),
     "event_table_build": (ingest.build_event_table, sql.EVENT_TABLE_BUILD_SQL),
     "incremental_event_ingest": (ingest.incremental_event_ingest, sql.INCREMENTAL_EVENT_INGEST_SQL),
     "daily_report_upsert": (ingest.daily_report_upsert, sql.DAILY_REPORT_UPSERT_SQL),
