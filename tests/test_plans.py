@@ -48,11 +48,15 @@ def test_logger_length_needs_no_deduplication_shuffle(spark, capsys):
     assert "hashpartitioning(line_id" not in plan
 
 
-def test_top_k_and_longest_match_limit_rows_before_the_shuffle(spark, capsys):
+def test_longest_messages_shuffle_events_by_line_and_only_aggregates_by_level(spark, capsys):
     _, _, ev = _events(spark)
     for df in (bd.top_longest_messages(ev), rep.longest_match_messages(ev)):
-        plan = _plan(df, capsys)
-        assert "WindowGroupLimit" in plan and "Partial" in plan
+        rows = _plan(df, capsys).splitlines()
+        assert any("BroadcastHashJoin" in r and "LeftSemi" in r for r in rows)
+        by_level = [i for i, r in enumerate(rows) if "Exchange hashpartitioning(" in r and "line_id" not in r]
+        assert by_level
+        for i in by_level:
+            assert any("HashAggregate" in r for r in rows[i + 1 : i + 6])
 
 
 def test_file_audit_uses_hash_aggregation_only(spark, capsys):
