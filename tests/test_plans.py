@@ -53,7 +53,7 @@ def test_longest_messages_shuffle_events_by_line_and_only_aggregates_by_level(sp
     for df in (bd.top_longest_messages(ev), rep.longest_match_messages(ev)):
         rows = _plan(df, capsys).splitlines()
         assert any("BroadcastHashJoin" in r and "LeftSemi" in r for r in rows)
-        by_level = [i for i, r in enumerate(rows) if "Exchange hashpartitioning(" in r and "line_id" not in r]
+        by_level = [i for i, r in enumerate(rows) if "Exchange hashpartitioning(level" in r and "line_id" not in r]
         assert by_level
         for i in by_level:
             assert any("HashAggregate" in r for r in rows[i + 1 : i + 6])
