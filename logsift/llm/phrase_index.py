@@ -124,7 +124,7 @@ def item_blocks(items: DataFrame, item_id: str, text: str):
 def phrase_matches(index: DataFrame, items: DataFrame, item_id: str = "item_id", text: str = "text", slop: int = 0) -> DataFrame:
     """Every place where a window of an item stands in a document, exactly or within ``slop`` positions.
 
-    Returns ``id``, ``row`` (tells repeated ids apart), ``n_words``, and for
+    Returns ``id``, ``segment`` and ``place`` (the document's number there; the two tell repeated ids apart), ``n_words``, and for
     documents with matches the item names and the positions of their words.
     Each document has a row for each block of items.
     """
@@ -156,15 +156,16 @@ def phrase_matches(index: DataFrame, items: DataFrame, item_id: str = "item_id",
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(row["ids"], pa.int64()),
-                            pa.array((row["segment"] << 20) + np.arange(docs)),
+                            pa.array(np.full(docs, row["segment"])),
+                            pa.array(np.arange(docs)),
                             pa.array(np.diff(segment.starts)),
                             pa.array(named, pa.list_(pa.string())),
                             pa.array(hit, pa.list_(pa.int64())),
                         ],
-                        ["id", "row", "n_words", "items", "hits"],
+                        ["id", "segment", "place", "n_words", "items", "hits"],
                     )
 
-        part = index.mapInArrow(search, "id long, row long, n_words long, items array<string>, hits array<long>")
+        part = index.mapInArrow(search, "id long, segment long, place long, n_words long, items array<string>, hits array<long>")
         found = part if found is None else found.unionAll(part)
     return found
 
@@ -179,9 +180,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     an empty name; further columns of both tables are ignored.
     """
     matches = phrase_matches(build_index(docs, id_column), benchmark)
-    return matches.groupBy("row").agg(
+    return matches.groupBy("segment", "place").agg(
         F.first("id").alias("doc_id"),
         F.first("n_words").alias("n_words"),
         F.size(F.array_distinct(F.flatten(F.collect_list("hits")))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    ).drop("row")
+    ).drop("segment", "place")

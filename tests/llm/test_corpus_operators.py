@@ -123,6 +123,17 @@ def test_proximity_matches_allow_words_between(spark):
     assert found(0) == {1} and found(1) == {1, 2}
 
 
+def test_matches_in_tables_read_by_many_tasks(spark):
+    docs = spark.createDataFrame([(7, "red green blue"), (7, "blue"), (8, "green")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([("x", "red green blue")], "item_id string, text string")
+    index = phrase_index.build_index(docs)
+    for task in (1024, 1 << 20, 1023):
+        later = index.withColumn("segment", F.col("segment") + F.lit(task << 33))
+        got = phrase_index.phrase_matches(later, items).collect()
+        assert sorted((r.id, len(r["items"])) for r in got) == [(7, 0), (7, 1), (8, 0)]
+        assert len({(r.segment, r.place) for r in got}) == 3
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>made up page é</p>" * 9
     rows = [(5, "http://a/ b", page), (3, None, page), (3, None, page), (None, "u", page), (8, "u", None), (9, "u", "short"), (7, "u", "short")]
