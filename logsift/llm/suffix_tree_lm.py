@@ -1,12 +1,14 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to two words. A longer context stays only where the
-words after it differ from those after its own suffix by more than they cost to store. A word is
-scored in the longest state that fits; words that a state does not list take what it leaves
+The tree's states are contexts of one or two words, whichever words these are. A state lists every word that
+followed its context at least twice. It stays only where its words differ from those
+after its own suffix by more than they cost to store, and where that suffix stays too. A word is scored in the
+longest state that fits; words that a state does not list take what it leaves
 over from the next shorter one, down to the word frequencies of the corpus.
 
-Words above a small share of the corpus, which bounds their number, go to every task;
-the counts of all others come by a join.
+A text's log probability is a sum over its words, pairs and triples, as each of these adds
+a fixed amount to what the shorter ones say. So the amounts are rows of a table, joined to the
+texts' runs of words. Those of the most frequent runs, which a share of the corpus bounds in number, go to every task.
 """
 
 from __future__ import annotations
@@ -14,17 +16,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from logsift.llm.labelled import fold
-from logsift.llm.words import hash_words, small_batches
+from logsift.llm.words import hash_words, mix, small_batches
 from logsift.session import fresh_dir
 
 END = np.int64(-1)  # the token behind each text's last word
 WORD_SHARE = 2e-7  # words at least this frequent are sent to tasks: at most 5,000,000
-CONTEXT_SHARE = 2e-4  # words that contexts are made of: at most 5,000
-PAIR_SHARE = 1e-6  # continuations that a state lists: at most 1,000,000 for each context length
+RUN_SHARE = 1e-6  # so are the amounts of pairs and triples this frequent: at most 1,000,000 of each
+LEAST_COUNT = 2  # a state lists words that followed it this often, whatever the size of the corpus
 DISCOUNT = 0.75
+FILTER_BITS = 28
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,112 +45,133 @@ def _counted(batches):
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["token", "n"])
 
 
-def context_codes(found: np.ndarray, starts: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Three columns: the word two before, the word before and the word itself, by number from 1; 0 for others."""
-    place = np.minimum(np.searchsorted(vocabulary, found), max(len(vocabulary) - 1, 0))
-    code = np.where(vocabulary[place] == found, place + 1, 0) if len(vocabulary) else np.zeros(len(found), np.int64)
-    codes = np.zeros((len(found), 3), np.int64)
-    codes[:, 2] = code
-    for back in (1, 2):
-        codes[back:, 2 - back] = code[:-back]
-        for k in range(back):
-            first = starts[:-1] + k
-            codes[first[first < starts[1:]], 2 - back] = 0
-    return codes
+def runs(code: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where each run of ``length`` tokens inside a text ends, and its tokens from first to last."""
+    nth = np.arange(len(code)) - np.repeat(starts[:-1], np.diff(starts))
+    last = np.flatnonzero(nth >= length - 1)
+    return last, [code[last - back] for back in range(length - 1, -1, -1)]
 
 
-class SuffixTree:
-    """The retained states of one context length: what they list, and what they leave to shorter ones."""
+def run_keys(columns: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each run."""
+    key = np.full(len(columns[0]), len(columns), np.uint64)
+    for column in columns:
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column.view(np.uint64))
+    return key.view(np.int64)
 
-    def __init__(self, size: int, keys: np.ndarray, n: np.ndarray, seen: np.ndarray, total: int, parents: "SuffixTree | None", root: np.ndarray):
-        """``keys`` are context * size + word with counts ``n``; ``seen`` counts each key's context with any word.
 
-        ``root`` has each word's log probability without a context.
-        """
-        self.size, order = size, np.argsort(keys)
-        keys, n, seen = keys[order], n[order].astype(float), seen[order].astype(float)
-        states, first, owner = np.unique(keys // size, return_index=True, return_inverse=True)
-        listed = (n - DISCOUNT) / seen
-        below = root[keys % size]
-        if parents is not None:
-            below = parents.log_probability(keys // size % size, keys % size, root)
-        # Words that are not listed keep their proportions in the shorter context.
-        rest = np.log((1 - np.bincount(owner, listed)) / np.maximum(1 - np.bincount(owner, np.exp(below)), 1e-9))
-        # A state must save more than half a logarithm of the corpus size for each word that it lists.
-        others = seen[first] - np.bincount(owner, n)
-        gain = np.bincount(owner, n * (np.log(listed) - below)) + others * rest
-        kept = gain > 0.5 * np.log(max(total, 2)) * np.bincount(owner)
-        if parents is not None:
-            kept &= np.isin(states % size, parents.states)
-        self.states, self.rest = states[kept], rest[kept]
-        self.keys, self.values = keys[kept[owner]], np.log(listed)[kept[owner]]
-
-    def look_up(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log probability where the state lists the word, else not a number; and the log of the state's rest."""
-        listed, rest = np.full(len(word), np.nan), np.zeros(len(word))
-        if len(self.states):
-            key = context * self.size + word
-            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            listed = np.where((self.keys[place] == key) & (word > 0), self.values[place], np.nan)
-            place = np.minimum(np.searchsorted(self.states, context), len(self.states) - 1)
-            rest = np.where(self.states[place] == context, self.rest[place], 0.0)
-        return listed, rest
-
-    def log_probability(self, context: np.ndarray, word: np.ndarray, root: np.ndarray) -> np.ndarray:
-        listed, rest = self.look_up(context, word)
-        return np.where(np.isnan(listed), rest + root[word], listed)
-
-
-class Model:
-    """What every task needs to score texts, but for the counts of rare words."""
-
-    def __init__(self, train: DataFrame, counts: DataFrame):
+def keyed(table: DataFrame, *columns: str) -> DataFrame:
+    """``key`` of the run in ``columns``, with the table's ``n`` and ``value``."""
+
+    def add(batches):
+        for batch in batches:
+            key = run_keys([batch.column(c).to_numpy(zero_copy_only=False) for c in columns])
+            yield pa.RecordBatch.from_arrays([pa.array(key), batch.column("n"), batch.column("value")], ["key", "n", "value"])
+
+    return table.select(*columns, "n", "value").mapInArrow(add, "key long, n long, value double")
+
+
+def key_filter(table: DataFrame) -> np.ndarray:
+    """Bits of a fixed number that are set for all keys of the table, and for few others while it is small."""
+    bit = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    parts = table.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767))).alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bits.reshape(-1)
+
+
+def may_hold(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
+    place = key & ((1 << FILTER_BITS) - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+class Words:
+    """The counts of frequent words, and the log of what each leaves to plain frequencies as a context."""
+
+    def __init__(self, counts: DataFrame):
         total = counts.agg(F.sum("n"), F.count("n"), F.sum((F.col("n") == 1).cast("long"))).first()
         self.total, self.kinds, once = (int(v or 0) for v in total)
         self.unknown = (once + 0.5) / (self.total + 1)
         frequent = counts.where(F.col("n") >= max(1, WORD_SHARE * self.total)).toArrow().sort_by("token")
         self.words, self.counts = frequent["token"].to_numpy(), frequent["n"].to_numpy()
-        often = self.counts >= CONTEXT_SHARE * self.total
-        self.vocabulary = self.words[often]
-        size = len(self.vocabulary) + 1
-        root = np.concatenate([[0.0], self.root(self.counts[often])])
-        self.trees: list[SuffixTree] = []
-        for length in (1, 2):
-            vocabulary = self.vocabulary
-
-            def continued(batches, length=length):
-                for batch in small_batches(batches, "text"):
-                    codes = context_codes(*tokens(batch.column("text")), vocabulary)[:, 2 - length :]
-                    codes = codes[(codes > 0).all(axis=1)]
-                    key, n = np.unique(codes @ size ** np.arange(length, -1, -1), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(n)], ["key", "n"])
-
-            pairs = train.mapInArrow(continued, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-            pairs = pairs.where(F.col("n") >= max(2, PAIR_SHARE * self.total)).toArrow()
-            keys, n = pairs["key"].to_numpy(), pairs["n"].to_numpy()
-            if length == 1:
-                seen = self.counts[often][keys // size - 1]
-            else:  # a frequent run of three starts with a frequent pair
-                seen = shorter[1][np.searchsorted(shorter[0], keys // size)] if len(keys) else n
-            order = np.argsort(keys)
-            shorter = keys[order], n[order]
-            self.trees.append(SuffixTree(size, keys, n, seen, self.total, self.trees[-1] if self.trees else None, root))
-
-    def root(self, n: np.ndarray) -> np.ndarray:
+        self.ranks = np.empty(len(self.words), np.int64)
+        self.ranks[np.argsort(-self.counts, kind="stable")] = np.arange(len(self.words))
+        self.rest = np.zeros(len(self.words))
+
+    def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts (0 for words that tasks don't know), codes, and log probabilities with what the word leaves as a context.
+
+        The code of a frequent word is its rank, which takes few bytes in a shuffle; others keep their hash.
+        """
+        if not len(self.words):
+            return np.zeros(len(found), np.int64), found, np.zeros(len(found))
+        place = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
+        known = self.words[place] == found
+        n, rank = self.counts[place], self.ranks[place]
+        value = np.log((n + 1) / (self.total + self.kinds) * (1 - self.unknown)) + self.rest[rank]
+        return np.where(known, n, 0), np.where(known, rank, found), np.where(known, value, 0.0)
+
+    def root(self, n: Column) -> Column:
         """Log probability of known words by their count; what is left is for all unknown words together."""
-        return np.log((n + 1) / max(self.total + self.kinds, 1) * (1 - self.unknown))
+        return F.log((n + 1) / F.lit(float(max(self.total + self.kinds, 1))) * F.lit(1 - self.unknown))
+
+
+def count_runs(train: DataFrame, words, length: int, pairs=None) -> DataFrame:
+    """Runs of ``length`` tokens (``a, b`` or ``a, b, c``) seen often enough. ``pairs`` tells which pairs are."""
+    names = list("abc"[:length])
+
+    def count(batches):
+        for batch in small_batches(batches, "text"):
+            found, starts = tokens(batch.column("text"))
+            _, columns = runs(words.value.look_up(found)[1], starts, length)
+            if pairs is not None:
+                often = may_hold(pairs.value, run_keys(columns[:2])) & may_hold(pairs.value, run_keys(columns[1:]))
+                columns = [c[often] for c in columns]
+            _, first, n = np.unique(run_keys(columns), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c[first]) for c in columns] + [pa.array(n)], [*names, "n"])
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Tokens, where texts start, counts (0 for words that tasks don't know), and log probabilities (there without the root's part)."""
-        found, starts = tokens(texts)
-        place = np.minimum(np.searchsorted(self.words, found), max(len(self.words) - 1, 0))
-        n = np.where(self.words[place] == found, self.counts[place], 0) if len(self.words) else np.zeros(len(found), np.int64)
-        codes = context_codes(found, starts, self.vocabulary)
-        short, long = codes[:, 1], codes[:, 0] * self.trees[0].size + codes[:, 1]
-        listed, rest = self.trees[0].look_up(short, codes[:, 2])
-        value = np.where(np.isnan(listed), rest + np.where(n > 0, self.root(np.maximum(n, 1)), 0), listed)
-        listed, rest = self.trees[1].look_up(np.where(codes[:, 0] * short > 0, long, -1), codes[:, 2])
-        return found, starts, n, np.where(np.isnan(listed), rest + value, listed)
+    counted = train.mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"]))
+    return counted.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+
+
+def with_states(table: DataFrame, context: list[str], total: int) -> DataFrame:
+    """Adds each word's log probability (``listed``), what its state leaves over (``rest``) and whether the state stays.
+
+    Needs ``n``, the context's count ``seen``, and ``below``, the word's log probability in the shorter context.
+    """
+    state = Window.partitionBy(*context)
+    n, seen, below, listed = (F.col(c) for c in ("n", "seen", "below", "listed"))
+    table = table.withColumn("listed", F.log((n - DISCOUNT) / seen))
+    # Words that are not listed keep their proportions in the shorter context.
+    left = (1 - F.sum(F.exp(listed)).over(state)) / F.greatest(1 - F.sum(F.exp(below)).over(state), F.lit(1e-9))
+    table = table.withColumn("rest", F.log(left))
+    gain = F.sum(n * (listed - below)).over(state) + (seen - F.sum(n).over(state)) * F.col("rest")
+    # A state must save more than half a logarithm of the corpus size for each word that it lists.
+    return table.withColumn("stays", gain > 0.5 * float(np.log(max(total, 2))) * F.count("n").over(state))
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    folder = fresh_dir(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def pair_states(train: DataFrame, counts: DataFrame, words: Words, sent) -> DataFrame:
+    """All pairs seen often enough, with the state of their first word."""
+    pairs = count_runs(train, sent, 2)
+    pairs = pairs.join(counts.select(F.col("code").alias("b"), words.root(F.col("n")).alias("below")), "b")
+    pairs = pairs.join(counts.select(F.col("code").alias("a"), F.col("n").alias("seen")), "a")
+    return with_states(pairs, ["a"], words.total).select("a", "b", "n", "below", "listed", "rest", "stays")
+
+
+def triple_states(train: DataFrame, pairs: DataFrame, words: Words, sent) -> DataFrame:
+    """The triples that retained states of two words list."""
+    often = train.sparkSession.sparkContext.broadcast(key_filter(keyed(pairs.withColumn("value", F.lit(0.0)), "a", "b")))
+    triples = count_runs(train, sent, 3, often)
+    shorter = pairs.where("stays").select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("listed").alias("below"))
+    triples = triples.join(shorter, ["b", "c"]).join(pairs.select("a", "b", F.col("n").alias("seen")), ["a", "b"])
+    return with_states(triples, ["a", "b"], words.total).where("stays").select("a", "b", "c", "n", "seen", "below", "listed", "rest")
 
 
 def suffix_tree_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,56 +182,92 @@ def suffix_tree_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, id_co
     lacks count as one further word in both. A null or empty text is just its end; without
     documents to learn from every token is unknown.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     train = rows.where(fold("id", folds) != held_out).select("text")
-    folder = fresh_dir(docs.sparkSession, "word-counts")
-    train.mapInArrow(_counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).write.parquet(folder)
-    counts = docs.sparkSession.read.schema("token long, n long").parquet(folder)
-    model = Model(train, counts)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    slots = model.total + model.kinds + 1
+    counts = stored(train.mapInArrow(_counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "word-counts")
+    words = Words(counts)
+    coder = spark.sparkContext.broadcast(words)
+
+    def coded(batches):
+        for batch in batches:
+            code = coder.value.look_up(batch.column("token").to_numpy())[1]
+            yield pa.RecordBatch.from_arrays([pa.array(code), batch.column("n")], ["code", "n"])
+
+    counts = counts.mapInArrow(coded, "code long, n long")
+    pairs = stored(pair_states(train, counts, words, coder), "pair-states")
+    triples = stored(triple_states(train, pairs, words, coder), "triple-states")
+
+    # What each run adds to the shorter ones. A context's rest counts wherever the context stands, as a token always follows.
+    rests = pairs.where("stays").groupBy("a").agg(F.first("rest").alias("rest"))
+    frequent = rests.where(F.col("a").between(0, len(words.words) - 1)).toArrow()
+    words.rest[frequent["a"].to_numpy()] = frequent["rest"].to_numpy()
+    added = F.col("listed") - F.col("rest") - F.col("below")
+    long_rests = triples.groupBy("a", "b").agg(F.first("seen").alias("n"), F.first("rest").alias("value"))
+    of_pairs = pairs.where("stays").select("a", "b", "n", added.alias("value")).unionByName(long_rests)
+    amounts = keyed(of_pairs, "a", "b").groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"))
+    amounts = stored(amounts.unionByName(keyed(triples.withColumn("value", added), "a", "b", "c")), "run-amounts")
+    top = amounts.where(F.col("n") >= RUN_SHARE * words.total).select("key", "value").toArrow().sort_by("key")
+    sent = spark.sparkContext.broadcast((words, key_filter(amounts), top["key"].to_numpy(), top["value"].to_numpy()))
+    slots = words.total + words.kinds + 1
+    about = pa.struct([("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
     def score(batches):
-        """A row for each text with what is known here, and one for each of its rare words."""
+        """A row for each text with what is known here, and one for each of its rare words and runs."""
+        words, bits, top, amount = sent.value
         row = TaskContext.get().partitionId() << 33
         for batch in small_batches(batches, "text", 4 << 20):
-            found, starts, n, value = sent.value.score(batch.column("text"))
+            found, starts = tokens(batch.column("text"))
+            n, code, value = words.look_up(found)
             number = len(starts) - 1
             doc = np.repeat(np.arange(number), np.diff(starts))
-            sums = lambda of: np.bincount(doc, of, number)
-            base = np.where(n > 0, np.log10((n + 1) / slots), 0)
             rare = np.flatnonzero(n == 0)
+            owners, keys, kinds = [doc[rare]], [found[rare]], [np.ones(len(rare), bool)]
+            for length in (2, 3):
+                last, columns = runs(code, starts, length)
+                key = run_keys(columns)
+                there = may_hold(bits, key)
+                last, key = last[there], key[there]
+                if len(top):
+                    place = np.minimum(np.searchsorted(top, key), len(top) - 1)
+                    here = top[place] == key
+                    value[last[here]] += amount[place[here]]
+                    last, key = last[~here], key[~here]
+                owners.append(doc[last])
+                keys.append(key)
+                kinds.append(np.zeros(len(key), bool))
+            sums = lambda of: np.bincount(doc, of, number)
             mine = np.arange(row, row + number)
-            names = ["row", "id", "token", "rare", "n_tokens", "n_known", "base", "score"]
+            base = np.where(n > 0, np.log10((n + 1) / slots), 0)
+            known = [batch.column("id"), pa.array(np.diff(starts)), pa.array(sums(n > 0).astype(np.int64)), pa.array(sums(base)), pa.array(sums(value))]
+            names = ["row", "key", "word", "doc"]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mine), batch.column("id"), pa.array(mine), pa.array(np.zeros(number, bool)), pa.array(np.diff(starts))]
-                + [pa.array(sums(n > 0).astype(np.int64)), pa.array(sums(base)), pa.array(sums(value) / np.log(10))],
-                names,
+                [pa.array(mine), pa.array(mine), pa.array(np.zeros(number, bool)), pa.StructArray.from_arrays(known, fields=list(about))], names
             )
-            none = np.zeros(len(rare))
+            owner = mine[np.concatenate(owners)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mine[doc[rare]]), pa.nulls(len(rare), pa.int64()), pa.array(found[rare]), pa.array(np.ones(len(rare), bool))]
-                + [pa.array(none.astype(np.int64))] * 2 + [pa.array(none)] * 2,
-                names,
+                [pa.array(owner), pa.array(np.concatenate(keys)), pa.array(np.concatenate(kinds)), pa.nulls(len(owner), about)], names
             )
             row += number
 
-    schema = "row long, id long, token long, rare boolean, n_tokens long, n_known long, base double, score double"
-    seen = rows.mapInArrow(score, schema).join(counts, "token", "left")
-    n = F.coalesce("n", F.lit(0))
-    known = F.col("rare") & (n > 0)
-    chance = F.when(n > 0, (n + 1) / max(model.total + model.kinds, 1) * (1 - model.unknown)).otherwise(model.unknown)
+    schema = "row long, key long, word boolean, doc struct<id: long, n_tokens: long, n_known: long, base: double, score: double>"
+    rare = counts.where(~F.col("code").between(0, len(words.words) - 1)).join(rests.withColumnRenamed("a", "code"), "code", "left")
+    rare = rare.select(F.col("code").alias("key"), "n", (words.root(F.col("n")) + F.coalesce("rest", F.lit(0.0))).alias("value"))
+    seen = rows.mapInArrow(score, schema).join(rare.unionByName(amounts), "key", "left")
+    n, word = F.coalesce("n", F.lit(0)), F.col("word")
+    absent = F.when(word, float(np.log(words.unknown))).otherwise(0.0)
+    zero = lambda name: F.coalesce(f"doc.{name}", F.lit(0))
     return (
         seen.groupBy("row")
         .agg(
-            F.max("id").alias("doc_id"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + known.cast("long")).alias("n_known"),
-            F.sum(F.col("base") + F.when(F.col("rare"), F.log10((n + 1) / slots)).otherwise(0.0)).alias("base_score"),
-            F.sum(F.col("score") + F.when(F.col("rare"), F.log10(chance)).otherwise(0.0)).alias("score"),
+            F.max("doc.id").alias("doc_id"),
+            F.sum("doc.n_tokens").alias("n_tokens"),
+            F.sum(zero("n_known") + (word & (n > 0)).cast("long")).alias("n_known"),
+            F.sum(zero("base") + F.when(word, F.log10((n + 1) / slots)).otherwise(0.0)).alias("base_score"),
+            (F.sum(zero("score") + F.coalesce("value", absent)) / float(np.log(10))).alias("score"),
         )
         .select(
             "doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "n_tokens", "n_known",
-            F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
+            F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score",
         )
     )

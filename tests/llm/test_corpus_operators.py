@@ -206,15 +206,62 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     assert len(got) == 402 and held
     assert sum(r.score for r in held) > 0.7 * sum(r.base_score for r in held)
     assert {r.n_tokens - r.n_known for r in got if r.doc_id is None} == {0}
-    model = suffix_tree_lm.Model(docs.select("text"), docs.select("text").mapInArrow(suffix_tree_lm._counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")))
-    import numpy as np
-
-    every = np.arange(1, len(model.vocabulary) + 1)
-    root = np.concatenate([[0.0], model.root(model.counts[np.isin(model.words, model.vocabulary)])])
-    for state in model.trees[0].states:
-        listed = np.exp(model.trees[0].log_probability(np.full(len(every), state), every, root)).sum()
-        rest = np.exp(model.trees[0].look_up(np.array([state]), np.array([0]))[1][0])
-        assert abs(listed + rest * (1 - np.exp(root[1:]).sum()) - 1) < 1e-6
+
+
+def plain_tree(texts):
+    """Word log probabilities after any context, by the rule for states written out; and the states of one and two words."""
+    from collections import Counter
+    from math import exp, log
+
+    lines = [words(t) + [None] for t in texts]
+    count = [Counter(tuple(w[k : k + size]) for w in lines for k in range(len(w) - size + 1)) for size in (1, 2, 3)]
+    total, kinds = sum(count[0].values()), len(count[0])
+    unknown = (sum(n == 1 for n in count[0].values()) + 0.5) / (total + 1)
+    states = {}
+
+    def chance(context, word):
+        if not context:
+            n = count[0][(word,)]
+            return log((n + 1) / (total + kinds) * (1 - unknown)) if n else log(unknown)
+        listed, rest = states.get(context, ({}, 0.0))
+        return listed[word] if word in listed else rest + chance(context[1:], word)
+
+    for size in (1, 2):
+        after = {}
+        for run, n in count[size].items():
+            if n >= 2:
+                after.setdefault(run[:-1], {})[run[-1]] = n
+        for context, follow in after.items():
+            seen = count[size - 1][context]
+            listed = {w: log((n - 0.75) / seen) for w, n in follow.items()}
+            below = {w: chance(context[1:], w) for w in follow}
+            rest = log((1 - sum(map(exp, listed.values()))) / max(1 - sum(map(exp, below.values())), 1e-9))
+            gain = sum(n * (listed[w] - below[w]) for w, n in follow.items()) + (seen - sum(follow.values())) * rest
+            if gain > 0.5 * log(total) * len(follow) and (size == 1 or context[1:] in states):
+                states[context] = listed, rest
+    return chance, states, [w for w, in count[0]], unknown
+
+
+@pytest.mark.parametrize("word_share, run_share", [(2e-7, 1e-6), (0.01, 0.01), (2.0, 2.0)])
+def test_language_model_equals_the_rule_written_out(spark, monkeypatch, word_share, run_share):
+    """Whichever words and runs are sent to tasks, and also for contexts of words that are rare in the corpus."""
+    from math import exp, log
+
+    monkeypatch.setattr(suffix_tree_lm, "WORD_SHARE", word_share)
+    monkeypatch.setattr(suffix_tree_lm, "RUN_SHARE", run_share)
+    draw = random.Random(5)
+    line = lambda k: " ".join(draw.choice(["red fox", "blue sea", "old oak", "red sea ran"]) for _ in range(60)) + f" rare{k % 90} thing{k % 90} follows{k % 90}"
+    texts = [(k, line(k)) for k in range(400)] + [(400, None), (401, "unseen"), (402, "fox")]
+    got = suffix_tree_lm.suffix_tree_scores(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    held = {r.doc_id: r.held_out for r in got}
+    chance, states, known, unknown = plain_tree([t for k, t in texts if not held[k]])
+    assert (b"rare7",) in states and any(len(s) == 2 for s in states)
+    for context in states:
+        assert abs(sum(exp(chance(context, w)) for w in known) + exp(chance(context, "never seen")) - 1) < 1e-6
+    for row in got:
+        line = words(dict(texts)[row.doc_id]) + [None]
+        want = sum(chance(tuple(line[max(0, k - 2) : k]), w) for k, w in enumerate(line)) / log(10)
+        assert abs(row.score - want) < 1e-6 * max(1, abs(want))
 
 
 @pytest.mark.parametrize("score, target", [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
