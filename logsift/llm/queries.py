@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logsift.llm import bpe, digest_index, phrase_index, quality, sharding, suffix_tree_lm, toxicity, warc
+from logsift.llm import bpe, digest_index, license_scan, phrase_index, quality, sharding, suffix_tree_lm, token_alignment, toxicity, vector_codes, warc
 from logsift.llm.near_duplicates import near_duplicate_groups
 
 
@@ -79,3 +79,20 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how probable its text is under a model of the other documents."""
     return suffix_tree_lm.suffix_tree_scores(table(spark, sf_dir, "documents"))
+
+
+def vector_compression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector, the code that stands for it and how far off that is."""
+    codes = vector_codes.compressed_vectors(table(spark, sf_dir, "embeddings"))
+    digits = F.transform("code", lambda number: F.lower(F.lpad(F.hex(number), 2, "0")))
+    return codes.withColumn("code", F.concat_ws("", digits))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how the tokens of two tokenizers meet in its text."""
+    return token_alignment.token_alignment(table(spark, sf_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the licenses that it names or quotes."""
+    return license_scan.license_labels(table(spark, sf_dir, "documents"))
