@@ -27,6 +27,8 @@ from logsift.session import checkpointed, fresh_dir
 #: Pairs with at least this share of all links are sent to tasks: at most 500,000.
 PAIR_SHARE = 2e-6
 PIECE_CHARS = 1 << 19
+#: How byte-level vocabularies cut a text before merging.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def farthest_right(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -78,14 +80,11 @@ class TokenizerPair:
 
     @cached_property
     def a(self):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        tokenizer = Tokenizer.from_str(self.a_definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        # Ids follow the order of the merges, so they serve as ranks. A special token's string is plain text.
+        ranks = {token: number for number, token in enumerate(self.a_bytes) if token}
+        return tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def b(self):
@@ -96,10 +95,13 @@ class TokenizerPair:
     @cached_property
     def a_bytes(self) -> list[bytes]:
         """The bytes of each id of A."""
+        described = json.loads(self.a_definition)
+        vocabulary, special = described["model"]["vocab"], {token["id"] for token in described["added_tokens"]}
         value = {letter: byte for byte, letter in enumerate(byte_letters())}
-        found = [b""] * self.a.get_vocab_size()
-        for token, number in json.loads(self.a_definition)["model"]["vocab"].items():
-            found[number] = bytes(value[letter] for letter in token) if all(letter in value for letter in token) else token.encode()
+        found = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            if number not in special:
+                found[number] = bytes(value[letter] for letter in token)
         return found
 
     @cached_property
@@ -121,9 +123,9 @@ class TokenizerPair:
         """Ids of both sides, or None where the tokens don't give back a space and the text."""
         a_ids, b_ids = [], []
         for piece in pieces(text) if text else []:
-            a, b = self.a.encode(piece, add_special_tokens=False).ids, self.b.encode(piece[1:])
-            whole = piece.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+            a, b = self.a.encode_ordinary(piece), self.b.encode(piece[1:])
+            # A keeps all bytes, as it has a token for each of them.
+            if b"".join(map(self.b_bytes.__getitem__, b)) != piece.encode():
                 return None
             a_ids.append(np.array(a))
             b_ids.append(np.array(b))
