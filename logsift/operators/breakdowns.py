@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.grammar import DEFAULT_PATTERN, char_length, hour_int, hour_text, minute_text, valid_time
+from logsift.session import stored
 from logsift.sources.collection import one_per_line
 
 
@@ -171,14 +172,14 @@ def top_longest_messages(events: DataFrame, k: int = 5, dedupe: bool = True) ->
     A line of rank ``k`` or better has one of the ``k`` greatest lengths of
     its level. Those lengths come from an aggregation over ``(level, length)``
     and hold at most ``k`` rows per level, so they are broadcast and pick the
-    candidates where events are parsed. Ranks follow from the number of
+    candidates. Lines are read once: both steps read the stored ids, levels and lengths. Ranks follow from the number of
     candidates per length, so events are never gathered by level, even when
     a whole level ties.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     keys = ["level", "message_len"]
-    rows = events.select("line_id", "level", char_length("message").alias("message_len"))
+    rows = stored(events.select("line_id", "level", char_length("message").alias("message_len")), "message-lengths")
     w = Window.partitionBy("level").orderBy(F.desc("message_len"))
     lengths = rows.select(*keys).distinct().withColumn("_place", F.row_number().over(w)).where(F.col("_place") <= k)
     candidates = rows.join(F.broadcast(lengths), keys, "left_semi")

@@ -35,6 +35,7 @@ from logsift.functions.grammar import (
     nonspace_length,
     valid_time,
 )
+from logsift.session import stored
 from logsift.sources.collection import one_per_line
 
 
@@ -82,8 +83,12 @@ def level_counts_wrapping(
 
 
 def hourly_counts(events: DataFrame, pattern: str = DEFAULT_PATTERN, dedupe: bool = True) -> DataFrame:
-    """Matching events per hour text (``'07'``, ``'27'``), all levels: ``(hour, n)``."""
-    picked = events.where(F.col("message").rlike(pattern)).select("line_id", hour_text().alias("hour"))
+    """Matching events per hour text (``'07'``, ``'27'``), all levels: ``(hour, n)``.
+
+    The hour is the time's text before its first colon.
+    """
+    hour = F.substring_index("time_text", ":", 1).alias("hour")
+    picked = events.where(F.col("message").rlike(pattern)).select("line_id", hour)
     return _count_lines(picked, ["hour"], dedupe)
 
 
@@ -174,10 +179,11 @@ def longest_match_messages(events: DataFrame, pattern: str = DEFAULT_PATTERN, de
     """Per level, the events holding the longest instance of ``pattern``; ties kept.
 
     Returns ``(line_id, level, time_text, match_len, message_len)``, message
-    length without U+0020 spaces. Each level's greatest length comes from an
-    aggregation; that table has one row per level the grammar admits, so it
-    is broadcast, and events meet it where they are parsed. However many
-    events tie, none of them is gathered by level.
+    length without U+0020 spaces. Lines are read once: the narrow columns of
+    matching events are stored, each level's greatest length comes from an
+    aggregation over them, and that table, one row per level the grammar
+    admits, is broadcast to pick the events. However many of them tie, none
+    is gathered by level.
     """
     scored = events.where(F.col("message").rlike(pattern)).select(
         "line_id",
@@ -186,6 +192,7 @@ def longest_match_messages(events: DataFrame, pattern: str = DEFAULT_PATTERN, de
         longest_match_length("message", pattern).alias("match_len"),
         nonspace_length("message").alias("message_len"),
     )
+    scored = stored(scored, "match-lengths")
     longest = scored.groupBy("level").agg(F.max("match_len").alias("match_len"))
     winners = scored.join(F.broadcast(longest), ["level", "match_len"], "left_semi")
     if dedupe:

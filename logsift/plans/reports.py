@@ -24,7 +24,7 @@ from logsift.operators import events as ev_ops
 from logsift.operators import reports as rep
 from logsift.session import fresh_dir
 from logsift.sources import tables
-from logsift.sources.collection import collection_lines, one_per_line
+from logsift.sources.collection import collection_lines, one_per_line, visible_lines
 from logsift.sources.report_files import read_report, write_report, write_single_csv as _write_single_csv
 from logsift.sources.report_files import write_split_report as _write_split_report
 
@@ -81,14 +81,28 @@ def filter_time_of_day(
     return one_per_line(picked.select("line_id", *EVENT_FIELDS))
 
 
+def _layout_events(spark: SparkSession, tables_dir: str, layout: ev_ops.Layout | None, every: bool = False) -> DataFrame:
+    """Events of the collection; with a ``layout``, each line's first record in it, or ``every`` one with an id of its own."""
+    if layout is None:
+        return collection_events(spark, tables_dir)
+    lines = visible_lines(tables.log_lines(spark, tables_dir), tables.log_files(spark, tables_dir))
+    records = layout.records(lines, "line_id")
+    return records.withColumn("line_id", F.struct("line_id", "record_no")) if every else records.where("record_no = 0")
+
+
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return out_dir or fresh_dir(spark, purpose)
 
 
-def level_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """job3: events per level, written as a headerless ``level,n`` folder."""
+def level_report(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, layout: ev_ops.Layout | None = None
+) -> DataFrame:
+    """job3: events per level, written as a headerless ``level,n`` folder.
+
+    This and the next four reports read lines of another grammar when given its ``layout``.
+    """
     path = _out(spark, out_dir, "job3")
-    write_report(rep.level_counts(collection_events(spark, tables_dir)), path, ["level"])
+    write_report(rep.level_counts(_layout_events(spark, tables_dir, layout)), path, ["level"])
     return read_report(spark, path, "level", "n")
 
 
@@ -99,26 +113,35 @@ def interval_level_report(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     out_dir: str | None = None,
+    layout: ev_ops.Layout | None = None,
 ) -> DataFrame:
     """job1: matching events per level inside the interval, written as ``level,n``."""
     check_bounds(start, end)
     path = _out(spark, out_dir, "job1")
-    report = rep.level_counts_in_interval(collection_events(spark, tables_dir), pattern, start, end)
+    report = rep.level_counts_in_interval(_layout_events(spark, tables_dir, layout), pattern, start, end)
     write_report(report, path, ["level"])
     return read_report(spark, path, "level", "n")
 
 
 def hourly_report(
-    spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    pattern: str = DEFAULT_PATTERN,
+    out_dir: str | None = None,
+    layout: ev_ops.Layout | None = None,
 ) -> DataFrame:
     """job2: matching events per hour text, written as ``hour,n`` with hours ascending."""
     path = _out(spark, out_dir, "job2")
-    write_report(rep.hourly_counts(collection_events(spark, tables_dir), pattern), path, ["hour"])
+    write_report(rep.hourly_counts(_layout_events(spark, tables_dir, layout, every=True), pattern), path, ["hour"])
     return read_report(spark, path, "hour", "n")
 
 
 def ranked_hourly_report(
-    spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    pattern: str = DEFAULT_PATTERN,
+    out_dir: str | None = None,
+    layout: ev_ops.Layout | None = None,
 ) -> DataFrame:
     """job2a: write the hourly report, re-read it, rank it and write the ranking.
 
@@ -128,18 +151,26 @@ def ranked_hourly_report(
     """
     base = _out(spark, out_dir, "job2a")
     hourly_path, ranked_path = f"{base}/job2", f"{base}/job2a"
-    write_report(rep.hourly_counts(collection_events(spark, tables_dir), pattern), hourly_path, ["hour"])
+    write_report(rep.hourly_counts(_layout_events(spark, tables_dir, layout, every=True), pattern), hourly_path, ["hour"])
     ranked = rep.rank_hours(read_report(spark, hourly_path, "hour", "n"))
     write_report(ranked, ranked_path, ["position"], ["hour", "n"])
     return ranked
 
 
 def logger_length_report(
-    spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    pattern: str = DEFAULT_PATTERN,
+    out_dir: str | None = None,
+    layout: ev_ops.Layout | None = None,
 ) -> DataFrame:
-    """job4: per level, the longest logger name among matching events, written as ``level,max_len``."""
+    """job4: per level, the longest logger name among matching events, written as ``level,max_len``.
+
+    A ``layout`` may name another field to measure.
+    """
     path = _out(spark, out_dir, "job4")
-    write_report(rep.max_logger_length(collection_events(spark, tables_dir), pattern), path, ["level"])
+    field = layout.measured if layout else "logger"
+    write_report(rep.max_logger_length(_layout_events(spark, tables_dir, layout), pattern, field), path, ["level"])
     return read_report(spark, path, "level", "max_len")
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +18,11 @@ from logsift.functions.grammar import (
     DEFAULT_END,
     DEFAULT_PATTERN,
     DEFAULT_START,
-    LOG_GRAMMAR,
     check_bounds,
     inside_interval,
 )
 from logsift.operators import requests as rq
-from logsift.operators.events import events_of
+from logsift.operators.events import OPEN_LAYOUT, Layout, events_of
 from logsift.operators.suite import suite_facts, suite_reports, suite_rollup, write_suite
 from logsift.session import checkpointed, fresh_dir, refuse_existing
 from logsift.sources import tables
@@ -64,34 +62,6 @@ def _deliver(facts: DataFrame, out_dir: str | None) -> DataFrame:
     return reports
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a log line is read: its grammar (a Java regex), the group of each field, and the field job4 measures.
-
-    ``measured`` is one of ``level``, ``logger`` and ``message``.
-    """
-
-    grammar: str = LOG_GRAMMAR
-    time: int = 1
-    level: int = 3
-    logger: int = 4
-    message: int = 5
-    measured: str = "logger"
-
-    def records(self, lines: DataFrame, *keep: str) -> DataFrame:
-        """Every non-overlapping match in ``value``, numbered from 0 per line in ``record_no``."""
-        groups = {"time_text": self.time, "level": self.level, "logger": self.logger, "message": self.message}
-        fields = [F.regexp_extract_all("value", F.lit(self.grammar), i).alias(n) for n, i in groups.items()]
-        found = lines.select(*keep, F.posexplode(F.arrays_zip(*fields)).alias("record_no", "_record"))
-        return found.select(*keep, "record_no", *[F.col("_record")[n].alias(n) for n in groups])
-
-
-# Logs whose lines may be indented, with any upper-case level and any logger name; job4 measures messages.
-OPEN_LAYOUT = Layout(
-    r"^\s*((\d{2}):\d{2}:\d{2}\.\d{3})\s\[([^\]]*)\]\s([A-Z]+)\s+(\S+)\s-\s(.*)", 1, 4, 5, 6, "message"
-)
-
-
 def _layout_facts(
     lines: DataFrame, layout: Layout, pattern: str, start: str, end: str, line_key: tuple[str, ...]
 ) -> DataFrame:

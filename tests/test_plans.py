@@ -59,6 +59,15 @@ def test_longest_messages_shuffle_events_by_line_and_only_aggregates_by_level(sp
             assert any("HashAggregate" in r for r in rows[i + 1 : i + 6])
 
 
+def test_longest_messages_read_the_lines_once(spark, capsys):
+    # What is left to do reads the stored lengths; a further scan of the lines would show as one of their rows.
+    _, _, ev = _events(spark)
+    assert "ExistingRDD" in _plan(ev, capsys)
+    for df in (bd.top_longest_messages(ev), rep.longest_match_messages(ev)):
+        plan = _plan(df, capsys)
+        assert "FileScan parquet" in plan and "ExistingRDD" not in plan and "regexp" not in plan
+
+
 def test_file_audit_uses_hash_aggregation_only(spark, capsys):
     lines, files, _ = _events(spark)
     plan = _plan(qa.file_ingest_audit(lines, files), capsys)
