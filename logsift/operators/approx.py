@@ -5,6 +5,9 @@
   sketch's exact list/set mode, so a host with a hundred threads is counted
   exactly. Re-delivered copies repeat a value and cannot change a distinct
   count, so no de-duplication shuffle is needed.
+* Sets that are compared later are stored as theta sketches, one per host and
+  day. They can be united and subtracted without the events, and hold up to
+  2^13 values exactly.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary) over
   one row per line.
 * Frequent messages are counted by a 64-bit hash of the text instead of the
@@ -22,6 +25,7 @@ from logsift.functions.grammar import char_length
 from logsift.sources.collection import one_per_line
 
 HLL_LG_K = 14
+THETA_LG_K = 13
 
 
 def approx_distinct(events: DataFrame, key: str, value: str, out: str, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -44,6 +48,31 @@ def approx_distinct_messages_per_level(events: DataFrame) -> DataFrame:
     return approx_distinct(events, "level", "message", "messages_est")
 
 
+def daily_threads(events: DataFrame) -> DataFrame:
+    """``(host, log_date, threads)``: a theta sketch of each host's thread texts per day; undated events are left out.
+
+    Further rows of a host and day, from files that arrive later, may simply be appended to the stored ones.
+    """
+    sketch = F.theta_sketch_agg(F.concat(F.lit("#"), F.col("thread")), THETA_LG_K)
+    return events.where(F.col("log_date").isNotNull()).groupBy("host", "log_date").agg(sketch.alias("threads"))
+
+
+def thread_changes(daily: DataFrame, before: tuple[str, str], after: tuple[str, str]) -> DataFrame:
+    """Estimated threads per host in two ranges of days, and the shares that are new or gone.
+
+    ``(host, n_before, n_after, new_share, gone_share)`` from the rows of :func:`daily_threads`. Both ends of a
+    range count. A share is null when its range has no threads; a host needs events in one of them.
+    """
+    within = lambda span: F.col("log_date").between(*(F.lit(day).cast("date") for day in span))
+    threads = lambda span: F.theta_union_agg(F.when(within(span), F.col("threads")), THETA_LG_K)
+    sets = daily.where(within(before) | within(after)).groupBy("host").agg(threads(before).alias("a"), threads(after).alias("b"))
+    size = F.theta_sketch_estimate
+    share = lambda of, other: F.when(size(of) > 0, F.least(size(F.theta_difference(of, other)) / size(of), F.lit(1.0)))
+    return sets.select(
+        "host", size("a").alias("n_before"), size("b").alias("n_after"), share("b", "a").alias("new_share"), share("a", "b").alias("gone_share")
+    )
+
+
 def approx_message_length_quantiles(
     events: DataFrame, accuracy: int = 1000, dedupe: bool = True
 ) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.grammar import hour_text
 from logsift.operators.line_order import last_above, log_time
 from logsift.sources.collection import one_per_line
 
@@ -87,14 +86,14 @@ def error_episodes(events: DataFrame, max_gap_minutes: float = 5) -> DataFrame:
     opens a new episode. A host's times are handled in hourly chunks, so a
     host with most of the errors is spread over many tasks.
     """
-    picked = events.where(F.col("level") == "ERROR").select(
-        "line_id",
-        "host",
-        "logger",
-        F.concat_ws(" ", F.col("log_date").cast("string"), hour_text()).alias("chunk"),
-        log_time(F.col("time_text"), F.col("log_date")).alias("log_time"),
-    )
-    times = one_per_line(picked.where(F.col("log_time").isNotNull())).groupBy("host", "chunk", "log_time", "logger").agg(
+    moment = log_time(F.col("time_text"), F.col("log_date")).alias("log_time")
+    return joined_times(events.where(F.col("level") == "ERROR").select("line_id", "host", "logger", moment), max_gap_minutes)
+
+
+def joined_times(picked: DataFrame, max_gap_minutes: float) -> DataFrame:
+    """Episodes as in :func:`error_episodes` of rows with ``line_id, host, logger, log_time``; null times are left out."""
+    hour = F.substring(F.col("log_time").cast("string"), 1, 13)
+    times = one_per_line(picked.where(F.col("log_time").isNotNull())).groupBy("host", hour.alias("chunk"), "log_time", "logger").agg(
         F.count(F.lit(1)).alias("n")
     )
     order = ("log_time", "logger")

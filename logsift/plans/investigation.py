@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.grammar import DEFAULT_PATTERN, check_bounds
-from logsift.operators import failures, line_order
+from logsift.operators import failures, incidents, line_order
 from logsift.operators.events import events_of
 from logsift.operators.reports import level_counts_wrapping
 from logsift.session import fresh_dir, refuse_existing
@@ -96,3 +96,21 @@ def first_seen_error_messages(spark: SparkSession, tables_dir: str) -> DataFrame
 def message_number_statistics(spark: SparkSession, tables_dir: str, numbers: str = failures.DURATION) -> DataFrame:
     """Daily statistics per logger of numbers in messages, by default durations in milliseconds."""
     return failures.message_number_statistics(_events(spark, tables_dir), numbers)
+
+
+def linked_incidents(spark: SparkSession, tables_dir: str, max_gap_minutes: float = 5, min_errors: int = 3) -> DataFrame:
+    """Error episodes of all hosts joined into incidents, each host's clock read in its own time zone."""
+    zones = tables.host_zones(spark, tables_dir)
+    return incidents.linked_incidents(_events(spark, tables_dir), zones, max_gap_minutes, min_errors)
+
+
+def co_occurring_errors(spark: SparkSession, tables_dir: str, minutes: int = 10, min_slots: int = 2) -> DataFrame:
+    """Pairs of error kinds that hosts log at the same time, and how much more often than by chance."""
+    return incidents.co_occurring_errors(_events(spark, tables_dir), minutes, min_slots)
+
+
+def error_precursors(
+    spark: SparkSession, tables_dir: str, minutes: float = 10, max_length: int = 3, min_percent: float = 1
+) -> DataFrame:
+    """Sequences of warnings that often come before error episodes."""
+    return incidents.error_precursors(_events(spark, tables_dir), minutes, max_length, min_percent)

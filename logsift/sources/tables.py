@@ -7,6 +7,7 @@ A tables folder holds one Parquet file or folder per table:
 * ``report_lines``: text lines of report files written by earlier runs
 * ``report_requests``: stored parameter sets for report runs
 * ``incident_labels``: operator labels for host-hours
+* ``host_zones``: the time zone of each host's clock
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ SCHEMAS = {
     "incident_labels": (
         "label_id long, host string, log_date date, hour_of_day int, incident int, labeled_at timestamp_ntz"
     ),
+    "host_zones": "zone_id long, host string, zone string",
 }
 
 
@@ -66,3 +68,7 @@ def report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incident_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "incident_labels")
+
+
+def host_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "host_zones")
