@@ -31,7 +31,7 @@ from logsift.operators.suite import suite_facts, suite_reports, write_suite
 from logsift.plans.ingest import EVENT_SCHEMA
 from logsift.session import fresh_dir, path_exists
 from logsift.sources import tables
-from logsift.sources.collection import visible_lines
+from logsift.sources.collection import one_per_line, visible_lines
 
 LOG_LINES_SCHEMA = tables.SCHEMAS["log_lines"]
 
@@ -206,71 +206,46 @@ ROLLUP_SCHEMA = "level string, hour string, matches boolean, inside boolean, fir
 
 
 def start_windowed_counts(
-    stream: DataFrame,
-    files: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    window: str = "1 hour",
-    delay_seconds: int = 7200,
-    trigger=None,
+    stream: DataFrame, files: DataFrame, out_dir: str, checkpoint: str, delay: str = "2 hours", trigger=None
 ):
-    """Events per level in arrival-time windows, with a watermark; late lines set aside.
-
-    ``received_at`` is the event time. As in Spark's own watermarking, the
-    watermark of a batch is the latest receipt time of earlier batches minus
-    ``delay_seconds``. Lines behind it are written to ``late/`` instead of
-    being counted; the others are counted per window and level into
-    ``partials/``. A window is final once the watermark has passed its end.
-    Each batch records its latest receipt time in ``marks/``; every write is
-    per batch id, so a replayed batch overwrites its own output.
+    """Events by arrival, counted once and only while they are less than ``delay`` behind the latest arrival.
+
+    Spark's watermark on ``received_at`` drops later ones and lets the state forget line ids
+    that are out of its reach. Counted lines go to ``updates/``, for :func:`windowed_counts` and :func:`late_lines`.
     """
-    spark = stream.sparkSession
-    ev = _events(stream, files).where(F.col("received_at").isNotNull())
-    rows = ev.select("line_id", "level", "received_at").dropDuplicates(["line_id"])
+    ev = _events(stream, files).where(F.col("received_at").isNotNull()).select("line_id", "level", "received_at")
+    # A watermark needs an instant; reading the time as UTC keeps it free of clock changes.
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at"))
+    counted = ev.withColumn("moment", F.timestamp_micros(micros)).withWatermark("moment", delay)
+    counted = counted.dropDuplicatesWithinWatermark(["line_id"]).drop("moment")
+    return write_updates(counted, out_dir, checkpoint, trigger, output_mode="append")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        mark = watermark(spark, out_dir, delay_seconds, before_batch=batch_id)
-        behind = F.col("received_at") < F.lit(mark) if mark is not None else F.lit(False)
-        batch.where(behind).write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
-        counts = batch.where(~behind).groupBy(F.window("received_at", window).alias("w"), "level").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        counts.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "level", "n"
-        ).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
-        batch.agg(F.max("received_at").alias("max_received")).write.mode("overwrite").parquet(
-            f"{out_dir}/marks/batch_id={batch_id}"
-        )
-
-    writer = rows.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
 
+COUNTED_SCHEMA = "line_id long, level string, received_at timestamp_ntz"
 
-def watermark(spark: SparkSession, out_dir: str, delay_seconds: int, before_batch: int | None = None):
-    """Latest receipt time recorded by batches before ``before_batch``, minus the delay."""
-    import datetime as dt
 
-    path = f"{out_dir}/marks"
-    if not path_exists(spark, path):
-        return None
-    marks = spark.read.parquet(path)
-    if before_batch is not None:
-        marks = marks.where(F.col("batch_id") < before_batch)
-    latest_seen = marks.agg(F.max("max_received")).first()[0]
-    return None if latest_seen is None else latest_seen - dt.timedelta(seconds=delay_seconds)
-
-
-def windowed_counts(spark: SparkSession, out_dir: str, delay_seconds: int = 7200) -> DataFrame:
-    """Current window counts: ``(window_start, window_end, level, n, final)``."""
-    schema = "window_start timestamp_ntz, window_end timestamp_ntz, level string, n long, final boolean"
-    if not path_exists(spark, f"{out_dir}/partials"):
-        return spark.createDataFrame([], schema)
-    mark = watermark(spark, out_dir, delay_seconds)
-    sums = spark.read.parquet(f"{out_dir}/partials").groupBy("window_start", "window_end", "level").agg(
-        F.sum("n").cast("long").alias("n")
-    )
-    final = F.col("window_end") <= F.lit(mark) if mark is not None else F.lit(False)
-    return sums.withColumn("final", final)
+def _counted(spark: SparkSession, out_dir: str) -> DataFrame:
+    path = f"{out_dir}/updates"
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], COUNTED_SCHEMA)
+
+
+def windowed_counts(spark: SparkSession, out_dir: str, window: str = "1 hour", delay: str = "2 hours") -> DataFrame:
+    """Counted events per arrival window: ``(window_start, window_end, level, n, final)``.
+
+    A window is final once it ends ``delay`` or more before the latest arrival, as no line can join it then.
+    """
+    rows = _counted(spark, out_dir)
+    latest_arrival = rows.agg(F.max("received_at")).first()[0]
+    reached = F.lit(latest_arrival).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
+    counts = rows.groupBy(F.window("received_at", window).alias("w"), "level").agg(F.count(F.lit(1)).alias("n"))
+    start, end = F.col("w.start"), F.col("w.end")
+    return counts.select(start.alias("window_start"), end.alias("window_end"), "level", "n", (end <= reached).alias("final"))
+
+
+def late_lines(lines: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
+    """The events among ``lines``, all that a stream delivered, that came too late to be counted: ``(line_id, level, received_at)``."""
+    ev = _events(lines, files).where(F.col("received_at").isNotNull()).select("line_id", "level", "received_at")
+    return one_per_line(ev.join(_counted(lines.sparkSession, out_dir), "line_id", "left_anti"))
 
 
 # --- whole runs over a tables folder -------------------------------------------
@@ -359,11 +334,3 @@ def stream_report_suite(
         end=end,
     )
     return suite_reports(latest(spark, out, list(ROLLUP_KEYS), ROLLUP_SCHEMA))
-
-
-def stream_windowed_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly arrival-window counts per level after streaming every available line."""
-    out = _run(
-        spark, tables_dir, "stream-windows", start_windowed_counts, line_stream(spark, tables_dir), _files(spark, tables_dir)
-    )
-    return windowed_counts(spark, out)

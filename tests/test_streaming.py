@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from log_tables import data_root
+from log_tables import LINES_SCHEMA, data_root, make_tables
 from logsift.plans import analysis, ingest, reports, suite
 from logsift.sources import tables
 from logsift.streaming import jobs
@@ -138,16 +139,22 @@ def test_stream_suite_equals_batch_suite(spark, parts, tmp_path):
     assert len(os.listdir(f"{out}/reports")) >= 2
 
 
-def test_windowed_counts_set_late_lines_aside(spark, parts, tmp_path):
-    folder, files = parts
-    source, out = str(tmp_path / "src"), str(tmp_path / "win")
-    os.makedirs(source)
-    for upto in (1, 2, 3, 4):
-        _feed(files, source, upto)
-        _run(jobs.start_windowed_counts, spark, source, folder, out)
-    counted = jobs.windowed_counts(spark, out).agg(F.sum("n")).first()[0] or 0
-    late = spark.read.parquet(f"{out}/late").count()
-    events = reports.parse_logs(spark, folder).join(
-        tables.log_lines(spark, folder).where("received_at IS NOT NULL").select("line_id").distinct(), "line_id"
-    )
-    assert counted + late == events.count()
+def test_a_line_behind_the_watermark_is_set_aside(spark, tmp_path):
+    """Lines made up for the test arrive in four batches; the watermark is two hours behind the latest before a batch."""
+    source, out, at = str(tmp_path / "src"), str(tmp_path / "out"), lambda clock: dt.datetime.fromisoformat(f"2026-03-01 {clock}")
+    batches = [
+        [(1, "10:10"), (2, "10:50")],
+        [(3, "13:30"), (1, "10:10"), (4, "11:00")],  # a copy of line 1, and line 4, which is late but in time
+        [(5, "11:20"), (6, "11:40"), (2, "10:50")],  # 11:30 has passed: line 5 is too late, the copy of line 2 not new
+        [(7, "13:31"), (6, "11:40")],
+    ]
+    text = "10:00:00.000 [t] INFO App$ - x"
+    _, files = make_tables(spark, [text])
+    for batch in batches:
+        rows = [(line, 1, "host-1", line, text, at(clock)) for line, clock in batch]
+        spark.createDataFrame(rows, LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(LINES_SCHEMA).parquet(source)
+        jobs.start_windowed_counts(stream, files, out, f"{out}/_checkpoint").awaitTermination()
+    assert [r.line_id for r in jobs.late_lines(spark.read.parquet(source), files, out).collect()] == [5]
+    counts = sorted((r.window_start, r.n, r.final) for r in jobs.windowed_counts(spark, out).collect())
+    assert counts == [(at("10:00"), 2, True), (at("11:00"), 2, False), (at("13:00"), 2, False)]
