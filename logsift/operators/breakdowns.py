@@ -202,3 +202,16 @@ def daily_error_trend(events: DataFrame, dedupe: bool = True) -> DataFrame:
     )
     prev = F.lag("n_error").over(Window.orderBy("log_date"))
     return daily.withColumn("prev_n_error", prev).withColumn("change", F.col("n_error") - F.col("prev_n_error"))
+
+
+def sampled_lines(events: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
+    """``k`` events of each host and level, or all if there are fewer: ``(line_id, host, level, value)``.
+
+    Those with the least SHA-256 of ``seed:line_id`` are taken, so other input never changes a group's
+    sample. ``events`` keep the text of their line as ``value``. Each task passes on no more than its own
+    ``k`` per group, and copies of a line share one rank.
+    """
+    draw = F.sha2(F.concat_ws(":", F.lit(int(seed)).cast("string"), F.col("line_id").cast("string")), 256)
+    least = F.dense_rank().over(Window.partitionBy("host", "level").orderBy("draw"))
+    rows = events.select("line_id", "host", "level", "value", draw.alias("draw")).withColumn("rank", least)
+    return one_per_line(rows.where(F.col("rank") <= k).select("line_id", "host", "level", "value"))

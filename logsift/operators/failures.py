@@ -6,10 +6,13 @@ aggregates early, so later windows run over counts, not over events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.operators.line_order import last_above, log_time
+from logsift.session import checkpointed
 from logsift.sources.collection import one_per_line
 
 # Durations in milliseconds, as "12 ms" or "dur_ms=12" (a Java regex).
@@ -110,3 +113,43 @@ def joined_times(picked: DataFrame, max_gap_minutes: float) -> DataFrame:
         F.sum("n").alias("n"),
         F.min(F.struct((-F.col("n")).alias("fewer"), "logger"))["logger"].alias("top_logger"),
     )
+
+
+def rate_change_points(events: DataFrame, min_days: int = 3, factor: float = 1.5) -> DataFrame:
+    """Loggers whose daily number of events changed for good: ``(logger, change_date, mean_before, mean_after)``.
+
+    All dated days with events count, with 0 where a logger has none. The days are split in two parts of at
+    least ``min_days`` so that the squared distances to each part's mean add up to the least; ties go to the earliest
+    split. A logger is listed when one mean is at least ``factor`` times the other. All comparisons are
+    between whole numbers, so nothing is rounded.
+    """
+    rows = one_per_line(events.where(F.col("log_date").isNotNull()).select("line_id", "logger", "log_date"))
+    daily = checkpointed(rows.groupBy("logger", "log_date").agg(F.count(F.lit(1)).alias("n")))
+    days = [row.log_date for row in daily.select("log_date").distinct().orderBy("log_date").collect()]  # calendar days
+    whole = lambda value: (value if isinstance(value, Column) else F.lit(value)).cast("decimal(38,0)")
+    counts = F.map_from_entries(F.collect_list(F.struct("log_date", "n")))
+    loggers = daily.groupBy("logger").agg(counts.alias("counts"), F.sum("n").alias("total"))
+    start = F.struct(
+        F.lit(0).alias("day"), whole(0).alias("sum"), F.lit(0).alias("split"), whole(0).alias("before"), whole(-1).alias("gain"), whole(1).alias("size")
+    )
+
+    def step(at: Column, date: Column) -> Column:
+        """Adds a day; the split behind it is kept if it takes more off the squared distances than the best so far."""
+        day, total = at["day"] + 1, at["sum"] + F.coalesce(F.get(F.map_values(F.map_filter("counts", lambda d, _: d == date)), F.lit(0)), F.lit(0))
+        apart = whole(total * len(days)) - whole(F.col("total") * day)
+        gain, size = whole(apart * apart), whole(day * (len(days) - day))
+        better = (day >= min_days) & (len(days) - day >= min_days) & (whole(gain * at["size"]) > whole(at["gain"] * size))
+        take = lambda new, name: F.when(better, new).otherwise(at[name]).alias(name)
+        return F.struct(
+            day.alias("day"), whole(total).alias("sum"), take(day, "split"), take(whole(total), "before"), take(gain, "gain"), take(size, "size")
+        )
+
+    dates = F.array(*map(F.lit, days)).cast("array<date>")
+    best = loggers.select("logger", "total", F.aggregate(dates, start, step).alias("best")).where("best.split > 0")
+    split, before, after = F.col("best.split"), F.col("best.before"), F.col("total") - F.col("best.before")
+    one, other = whole(before * (len(days) - split)), whole(after * split)
+    changed = F.greatest(one, other) >= F.lit(Decimal(str(factor))) * F.least(one, other)
+    mean = lambda total, of: total.cast("double") / of
+    return best.where(changed).select(
+        "logger", F.get(dates, split).alias("change_date"), mean(before, split).alias("mean_before"), mean(after, len(days) - split).alias("mean_after")
+    )

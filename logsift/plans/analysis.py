@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logsift.functions.grammar import DEFAULT_PATTERN
 from logsift.operators import breakdowns as bd
 from logsift.operators import quality as qa
-from logsift.operators.events import events_of
+from logsift.operators.events import events_of, parse_lines
 from logsift.sources import tables
 from logsift.sources.collection import one_per_line, service_name, visible_lines
 
@@ -133,3 +133,9 @@ def unparsed_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str
     path = out_dir or fresh_dir(spark, "quarantine")
     rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def sampled_lines(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 0) -> DataFrame:
+    """The same number of lines from every host and level, for people to read or label."""
+    lines = parse_lines(tables.log_lines(spark, tables_dir), keep=("line_id", "file_id", "host", "value"))
+    return bd.sampled_lines(visible_lines(lines, tables.log_files(spark, tables_dir)), k, seed)

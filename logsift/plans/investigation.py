@@ -114,3 +114,8 @@ def error_precursors(
 ) -> DataFrame:
     """Sequences of warnings that often come before error episodes."""
     return incidents.error_precursors(_events(spark, tables_dir), minutes, max_length, min_percent)
+
+
+def rate_change_points(spark: SparkSession, tables_dir: str, min_days: int = 3, factor: float = 1.5) -> DataFrame:
+    """The day on which a logger's volume changed for good."""
+    return failures.rate_change_points(_events(spark, tables_dir), min_days, factor)

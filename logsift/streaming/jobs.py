@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -248,6 +248,31 @@ def late_lines(lines: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
     return one_per_line(ev.join(_counted(lines.sparkSession, out_dir), "line_id", "left_anti"))
 
 
+def start_delivery_sessions(stream: DataFrame, out_dir: str, checkpoint: str, max_silence_minutes: int = 120, trigger=None):
+    """Each host's stretches of deliveries without a longer silence, all of them anew after every batch.
+
+    The state holds one row per stretch, not per line. A late line may join two stretches, and a copy changes nothing.
+    """
+    lines = stream.where(F.col("received_at").isNotNull()).select("host", "received_at")
+    stretch = F.session_window("received_at", f"{max_silence_minutes} minutes").alias("stretch")
+    sessions = lines.groupBy("host", stretch).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    return write_updates(sessions.select("host", "first", "last"), out_dir, checkpoint, trigger, output_mode="complete")
+
+
+def silent_hosts(spark: SparkSession, out_dir: str, max_silence_minutes: int = 120) -> DataFrame:
+    """Silences as known after the last batch: ``(host, silent_since, resumed_at)``; ``resumed_at`` is null while one lasts."""
+    path = f"{out_dir}/updates"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "host string, silent_since timestamp_ntz, resumed_at timestamp_ntz")
+    rows = spark.read.parquet(path)
+    newest = rows.agg(F.max("batch_id"), F.max("last")).first()
+    rows = rows.where(F.col("batch_id") == newest[0])
+    resumed = F.lead("first").over(Window.partitionBy("host").orderBy("first"))
+    limit = F.lit(newest[1]).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(max_silence_minutes)} MINUTES")
+    rows = rows.select("host", F.col("last").alias("silent_since"), resumed.alias("resumed_at"))
+    return rows.where(F.col("resumed_at").isNotNull() | (F.col("silent_since") < limit))
+
+
 # --- whole runs over a tables folder -------------------------------------------
 
 
@@ -334,3 +359,10 @@ def stream_report_suite(
         end=end,
     )
     return suite_reports(latest(spark, out, list(ROLLUP_KEYS), ROLLUP_SCHEMA))
+
+
+def stream_silent_hosts(spark: SparkSession, tables_dir: str, max_silence_minutes: int = 120) -> DataFrame:
+    """Times in which a host delivered no lines, after streaming every available line."""
+    stream = line_stream(spark, tables_dir)
+    out = _run(spark, tables_dir, "stream-silences", start_delivery_sessions, stream, max_silence_minutes=max_silence_minutes)
+    return silent_hosts(spark, out, max_silence_minutes)
