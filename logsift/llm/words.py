@@ -3,7 +3,8 @@
 An Arrow string column already holds its texts as one run of UTF-8 bytes, so
 words are found and hashed with numpy over that run. A word's hash is a
 polynomial over its bytes, read from running sums, and then mixed; two
-different words get the same 64-bit hash with a chance of about 2**-64.
+different words get the same 64-bit hash with a chance of about 2**-64. Some patterned
+words of a thousand letters and more always agree modulo a power of two, so a second polynomial modulo a prime goes in.
 """
 
 from __future__ import annotations
@@ -32,15 +33,27 @@ SPACED = byte_codes([b for b in range(256) if b != 0x20 and not 0x09 <= b <= 0x0
 #: Words of ASCII letters and digits and of everything outside ASCII.
 ALPHANUMERIC = byte_codes([b for b in range(256) if b >= 0x80 or chr(b).isalnum()])
 
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+PRIME = np.uint64((1 << 31) - 1)
+_PRIME_BASE = 0x2545F491
 
+_powers: dict[int, tuple[np.ndarray, ...]] = {}
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse; kept for the usual block size only."""
+
+def _prime_powers(base: int, size: int) -> np.ndarray:
+    """Powers of ``base`` modulo the prime, twice as many with each step."""
+    found = np.ones(1, np.uint64)
+    while len(found) < size:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), int(PRIME))) % PRIME])
+    return found[:size]
+
+
+def _power_tables(size: int) -> tuple[np.ndarray, ...]:
+    """Powers of both bases and of their inverses; kept for the usual block size only."""
     if size not in _powers:
         up, down = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
         up[0] = down[0] = 1
         made = np.multiply.accumulate(up), np.multiply.accumulate(down)
+        made += _prime_powers(_PRIME_BASE, size), _prime_powers(pow(_PRIME_BASE, -1, int(PRIME)), size)
         if size > BLOCK_BYTES:
             return made
         _powers[size] = made
@@ -97,10 +110,13 @@ def hash_words(
         edges = edges[edges > 0] - 1
         last[edges] = inside[1:-1][edges]
         first, last = np.flatnonzero(first), np.flatnonzero(last) + 1
-        up, down = _power_tables(size)
+        up, down, prime_up, prime_down = _power_tables(size)
         sums = np.zeros(len(code) + 1, np.uint64)
         np.cumsum(code * up[: len(code)], out=sums[1:])
-        hashes.append(mix((sums[last] - sums[first]) * down[first]))
+        found = (sums[last] - sums[first]) * down[first]
+        np.cumsum((code >> np.uint64(33)) * prime_up[: len(code)] % PRIME, out=sums[1:])
+        second = (sums[last] - sums[first]) % PRIME * prime_down[first] % PRIME
+        hashes.append(mix(found ^ second * np.uint64(_BASE)))
         begins.append(first + at)
         if spans:
             ends.append(last + at)

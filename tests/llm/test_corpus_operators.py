@@ -292,3 +292,15 @@ def test_empty_tables(spark, docs):
     assert toxicity.toxicity_scores(docs, labels).count() == docs.count()
     assert suffix_tree_lm.suffix_tree_scores(none).count() == bpe.round_trip(none).count() == 0
     assert warc.read_archives(warc.write_archives(pages)).count() == chat_windows.window_digests(turns).count() == 0
+
+
+def test_patterned_words_are_told_apart(spark):
+    """Two words whose letters follow a pattern and its opposite, which agree in any polynomial modulo a power of two."""
+    signs = [bin(k).count("1") % 2 for k in range(2048)]
+    one, other = ("".join("ab"[s ^ flip] for s in signs) for flip in (0, 1))
+    rows = [(1, f"{one} ends here"), (2, f"{other} ends here"), (3, f"{one} ends here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {1: 1, 2: 2, 3: 1}
+    items = spark.createDataFrame([("item", one)], "item_id string, text string")
+    assert {r.doc_id: r.n_hit for r in phrase_index.benchmark_overlap(docs, items).collect()} == {1: 1, 2: 0, 3: 1}
