@@ -59,6 +59,21 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     return longest + 1  # the last character of a word is another symbol than inside it
 
 
+def unicode_differences() -> tuple[frozenset[str], dict[str, str]]:
+    """How the vocabulary's own library, with its Unicode version, sees characters that are new in other versions.
+
+    First those that are letters or numbers in the ``regex`` module only, then those that have a lower case in the library only.
+    """
+    from tokenizers import Regex, normalizers, pre_tokenizers
+
+    # Python's version is the oldest of the three, so only characters without a category there can differ.
+    new = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
+    letters = "".join(regex.findall(r"[\p{L}\p{N}]", new))
+    split = pre_tokenizers.Split(Regex(r"[^\p{L}\p{N}]"), "removed", invert=True)
+    later = frozenset("".join(piece for piece, _ in split.pre_tokenize_str(letters)))
+    return later, {c: low for c, low in zip(letters, normalizers.Lowercase().normalize_str(letters)) if c != low}
+
+
 class Remembered(dict):
     """A dictionary that computes missing entries and keeps those used lately.
 
@@ -95,7 +110,12 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.letters = byte_letters()
         pattern = next(p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.pieces = regex.compile(pattern)
+        self.pieces = self.exact_pieces = regex.compile(pattern)
+        self.later, self.lower = unicode_differences()
+        if self.later:
+            for name in (r"\p{L}", r"\p{N}"):
+                pattern = pattern.replace(name, f"[{name}--[{''.join(self.later)}]]")
+            self.exact_pieces = regex.compile(pattern, regex.V1)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.known = Remembered(self.encode_chunk)
         names = {**{i: t for t, i in self.vocab.items()}, **{i: t for t, i in self.special.items()}}
@@ -137,7 +157,8 @@ class WordBpe:
     def encode_chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of a lower-case string without spaces."""
         vocab, letters, ids = self.vocab, self.letters, []
-        for piece in self.pieces.findall(chunk):
+        usual = chunk.isascii() or self.later.isdisjoint(chunk)
+        for piece in (self.pieces if usual else self.exact_pieces).findall(chunk):
             word = list(piece) if piece.isascii() and piece.isprintable() else [letters[b] for b in piece.encode()]
             if len(word) <= 4 * self.lookahead:
                 word[-1] += self.end
@@ -157,6 +178,8 @@ class WordBpe:
             if not part.isascii():
                 # Lower-casing goes letter by letter: a sigma at a word's end stays a plain one.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                for letter in self.lower.keys() & set(part):
+                    part = part.replace(letter, self.lower[letter])
             for space in WHITE_SPACE:
                 if space in part:
                     part = part.replace(space, " ")

@@ -184,6 +184,16 @@ def encoder():
     return bpe.WordBpe(bpe.read_definition())
 
 
+def test_every_character_is_cut_like_in_the_library(encoder):
+    from tokenizers import Tokenizer
+
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}1!{c}" for c in characters[at : at + 500]) for at in range(0, len(characters), 500)]
+    wanted = other.encode_batch(texts, add_special_tokens=False)
+    assert [k for k, text in enumerate(texts) if encoder.encode(text).tolist() != wanted[k].ids] == []
+
+
 def test_bpe_equals_the_library(encoder, texts):
     from tokenizers import Tokenizer
 
