@@ -93,17 +93,21 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2)
     return LatentNeighbours(sample["text"], sample["label"].to_numpy(), 0.5 if known is None else known)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
+def quality_scores(
+    docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, names: tuple[str, str] = ("score", "held_out")
+) -> DataFrame:
     """Every row of ``docs`` with ``score``, from 0 to 1, and ``held_out``.
 
     Only the text decides. A text that is null, empty or unlike all labelled ones gets the
-    labels' mean, as do all texts when there are no labels.
+    labels' mean, as do all texts when there are no labels. ``names`` gives the new columns other names; columns
+    of ``docs`` that have them already are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(train(docs, labels, folds, held_out))
 
     def score(batches):
         for batch in small_batches(batches, "text", SLICE_BYTES):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sent.value.score(batch.column("text")))], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sent.value.score(batch.column("text")))], [*batch.schema.names, names[0]])
 
+    docs = docs.drop(*names)
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
-    return docs.mapInArrow(score, f"{kinds}, score double").withColumn("held_out", fold("doc_id", folds) == held_out)
+    return docs.mapInArrow(score, f"{kinds}, `{names[0]}` double").withColumn(names[1], fold("doc_id", folds) == held_out)

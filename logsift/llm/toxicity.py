@@ -187,11 +187,14 @@ class ToxicityNetwork:
         return 1 / (1 + np.exp(-np.clip(self.logits(ids, starts, tables) - self.borders[language], -30, 30)))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, names: tuple[str, str] = ("score", "held_out")
+) -> DataFrame:
     """Every row of ``docs`` with ``score``, from 0 to 1, and ``held_out``; 0.5 is the border between the classes.
 
     Only the text decides; null and empty texts are scored as texts without words. Labels of the
     held-out fold are not learnt from. Without labels of both classes the scores mean nothing.
+    ``names`` gives the new columns other names; columns of ``docs`` that have them already are replaced.
     """
     sample = labelled_texts(docs, labels, "toxic", PER_CLASS, folds, held_out).toArrow()
     sent = docs.sparkSession.sparkContext.broadcast(ToxicityNetwork(sample["text"], sample["label"].to_numpy()))
@@ -200,7 +203,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out
         tables = {w: sent.value.tables(w) for w in WIDTHS}
         for batch in small_batches(batches, "text", SLICE_BYTES):
             found = sent.value.score(batch.column("text"), tables)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, names[0]])
 
+    docs = docs.drop(*names)
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
-    return docs.mapInArrow(score, f"{kinds}, score double").withColumn("held_out", fold("doc_id", folds) == held_out)
+    return docs.mapInArrow(score, f"{kinds}, `{names[0]}` double").withColumn(names[1], fold("doc_id", folds) == held_out)
