@@ -24,8 +24,8 @@ LEAST_QUALITY = 0.7
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose nearest labelled neighbours speak for them."""
-    scored = quality_scores(docs, table(spark, sf_dir, "labels"))
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    scored = quality_scores(docs, table(spark, sf_dir, "labels"), names=("_quality", "_held_out"))
+    return scored.where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
