@@ -24,10 +24,11 @@ from logsift.session import fresh_dir
 
 END = np.int64(-1)  # the token behind each text's last word
 WORD_SHARE = 2e-7  # words at least this frequent are sent to tasks: at most 5,000,000
-RUN_SHARE = 1e-6  # so are the amounts of pairs and triples this frequent: at most 1,000,000 of each
+RUN_SHARE = 2e-7  # so are the amounts of pairs and triples this frequent: at most 5,000,000 of each
 LEAST_COUNT = 2  # a state lists words that followed it this often, whatever the size of the corpus
 DISCOUNT = 0.75
 FILTER_BITS = 28
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,15 +153,22 @@ def with_states(table: DataFrame, context: list[str], total: int) -> DataFrame:
 
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
-    folder = fresh_dir(table.sparkSession, purpose)
-    table.write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
+    """The table written to the shared folder and read back. What was shuffled for it leaves the executors' disks at once."""
+    spark = table.sparkSession
+    folder = fresh_dir(spark, purpose)
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        table.write.parquet(folder)
+    finally:
+        spark.conf.unset(CLEAN_UP) if before is None else spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(table.schema).parquet(folder)
 
 
 def pair_states(train: DataFrame, counts: DataFrame, words: Words, sent) -> DataFrame:
     """All pairs seen often enough, with the state of their first word."""
     pairs = count_runs(train, sent, 2)
-    pairs = pairs.join(counts.select(F.col("code").alias("b"), words.root(F.col("n")).alias("below")), "b")
+    pairs = pairs.join(counts.select(F.col("code").alias("b"), words.root(F.col("n")).alias("below")).hint("shuffle_hash"), "b")
     pairs = pairs.join(counts.select(F.col("code").alias("a"), F.col("n").alias("seen")), "a")
     return with_states(pairs, ["a"], words.total).select("a", "b", "n", "below", "listed", "rest", "stays")
 
@@ -170,7 +178,7 @@ def triple_states(train: DataFrame, pairs: DataFrame, words: Words, sent) -> Dat
     often = train.sparkSession.sparkContext.broadcast(key_filter(keyed(pairs.withColumn("value", F.lit(0.0)), "a", "b")))
     triples = count_runs(train, sent, 3, often)
     shorter = pairs.where("stays").select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("listed").alias("below"))
-    triples = triples.join(shorter, ["b", "c"]).join(pairs.select("a", "b", F.col("n").alias("seen")), ["a", "b"])
+    triples = triples.join(shorter.hint("shuffle_hash"), ["b", "c"]).join(pairs.select("a", "b", F.col("n").alias("seen")), ["a", "b"])
     return with_states(triples, ["a", "b"], words.total).where("stays").select("a", "b", "c", "n", "seen", "below", "listed", "rest")
 
 
@@ -210,10 +218,14 @@ def suffix_tree_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, id_co
     top = amounts.where(F.col("n") >= RUN_SHARE * words.total).select("key", "value").toArrow().sort_by("key")
     sent = spark.sparkContext.broadcast((words, key_filter(amounts), top["key"].to_numpy(), top["value"].to_numpy()))
     slots = words.total + words.kinds + 1
+    unknown = float(np.log(words.unknown))
     about = pa.struct([("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
     def score(batches):
-        """A row for each text with what is known here, and one for each of its rare words and runs."""
+        """A row for each text with what is known here, and one for each of its rare words and runs.
+
+        Words that are not known here count as unknown, which the rare words' rows then correct.
+        """
         words, bits, top, amount = sent.value
         row = TaskContext.get().partitionId() << 33
         for batch in small_batches(batches, "text", 4 << 20):
@@ -222,7 +234,8 @@ def suffix_tree_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, id_co
             number = len(starts) - 1
             doc = np.repeat(np.arange(number), np.diff(starts))
             rare = np.flatnonzero(n == 0)
-            owners, keys, kinds = [doc[rare]], [found[rare]], [np.ones(len(rare), bool)]
+            value[rare] = unknown
+            owners, keys = [doc[rare]], [found[rare]]
             for length in (2, 3):
                 last, columns = runs(code, starts, length)
                 key = run_keys(columns)
@@ -235,36 +248,36 @@ def suffix_tree_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, id_co
                     last, key = last[~here], key[~here]
                 owners.append(doc[last])
                 keys.append(key)
-                kinds.append(np.zeros(len(key), bool))
             sums = lambda of: np.bincount(doc, of, number)
             mine = np.arange(row, row + number)
-            base = np.where(n > 0, np.log10((n + 1) / slots), 0)
+            base = np.log10((n + 1) / slots)
             known = [batch.column("id"), pa.array(np.diff(starts)), pa.array(sums(n > 0).astype(np.int64)), pa.array(sums(base)), pa.array(sums(value))]
-            names = ["row", "key", "word", "doc"]
+            names = ["key", "row", "doc"]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mine), pa.array(mine), pa.array(np.zeros(number, bool)), pa.StructArray.from_arrays(known, fields=list(about))], names
+                [pa.array(mine), pa.array(mine), pa.StructArray.from_arrays(known, fields=list(about))], names
             )
             owner = mine[np.concatenate(owners)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(owner), pa.array(np.concatenate(keys)), pa.array(np.concatenate(kinds)), pa.nulls(len(owner), about)], names
+                [pa.array(np.concatenate(keys)), pa.array(owner), pa.nulls(len(owner), about)], names
             )
             row += number
 
-    schema = "row long, key long, word boolean, doc struct<id: long, n_tokens: long, n_known: long, base: double, score: double>"
+    schema = "key long, row long, doc struct<id: long, n_tokens: long, n_known: long, base: double, score: double>"
     rare = counts.where(~F.col("code").between(0, len(words.words) - 1)).join(rests.withColumnRenamed("a", "code"), "code", "left")
-    rare = rare.select(F.col("code").alias("key"), "n", (words.root(F.col("n")) + F.coalesce("rest", F.lit(0.0))).alias("value"))
-    seen = rows.mapInArrow(score, schema).join(rare.unionByName(amounts), "key", "left")
-    n, word = F.coalesce("n", F.lit(0)), F.col("word")
-    absent = F.when(word, float(np.log(words.unknown))).otherwise(0.0)
-    zero = lambda name: F.coalesce(f"doc.{name}", F.lit(0))
+    more = words.root(F.col("n")) + F.coalesce("rest", F.lit(0.0)) - unknown
+    rare = rare.select(F.col("code").alias("key"), F.log10(F.col("n") + 1).alias("base"), more.alias("value"))
+    runs_added = amounts.select("key", F.lit(None).cast("double").alias("base"), "value")
+    # Each key has one row here and these spread evenly, so they are hashed and the texts' many rows need no sort.
+    seen = rows.mapInArrow(score, schema).join(rare.unionByName(runs_added).hint("shuffle_hash"), "key", "left")
+    zero = lambda name: F.coalesce(name, F.lit(0))
     return (
         seen.groupBy("row")
         .agg(
             F.max("doc.id").alias("doc_id"),
             F.sum("doc.n_tokens").alias("n_tokens"),
-            F.sum(zero("n_known") + (word & (n > 0)).cast("long")).alias("n_known"),
-            F.sum(zero("base") + F.when(word, F.log10((n + 1) / slots)).otherwise(0.0)).alias("base_score"),
-            (F.sum(zero("score") + F.coalesce("value", absent)) / float(np.log(10))).alias("score"),
+            F.sum(zero("doc.n_known") + F.col("base").isNotNull().cast("long")).alias("n_known"),
+            F.sum(zero("doc.base") + zero("base")).alias("base_score"),
+            (F.sum(zero("doc.score") + zero("value")) / float(np.log(10))).alias("score"),
         )
         .select(
             "doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "n_tokens", "n_known",
