@@ -18,8 +18,8 @@ from logsift.llm.words import ALPHANUMERIC, hash_words, small_batches
 from logsift.session import fresh_dir
 
 WINDOW_WORDS = 10
-#: Benchmark items sent to the segments at a time.
-ITEMS_PER_BLOCK = 20_000
+#: Bytes of benchmark text sent to the segments at a time; each word takes 80 bytes there.
+BLOCK_TEXT = 4 << 20
 
 SEGMENT_SCHEMA = "segment long, ids array<long>, starts binary, terms binary, counts binary, gaps binary"
 
@@ -66,11 +66,12 @@ class Segment:
         self.postings = (np.repeat(np.arange(len(self.terms)), self.counts) << 32) | places
 
     def find(self, phrases: np.ndarray, lengths: np.ndarray, slop: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Phrase number, document number and first position of each match.
+        """Phrase number and document number of each match, and the positions of all words that matches cover.
 
         Every word must stand within ``slop`` positions of its place, seen from
-        the phrase's rarest word; 0 finds exact phrases. ``phrases`` has a row of
-        word hashes per phrase, of which the first ``lengths`` count.
+        the phrase's rarest word; the first such position counts, and 0 finds exact
+        phrases. ``phrases`` has a row of word hashes per phrase, of which the first
+        ``lengths`` count.
         """
         none = np.zeros(0, np.int64)
         if not len(self.terms) or not len(phrases):
@@ -87,17 +88,28 @@ class Segment:
         seed = term[row, rarest[row, 0]]
         place = self.postings[self.first[seed] + nth] & 0xFFFFFFFF
         doc = np.searchsorted(self.starts, place, "right") - 1
-        for step in range(1, phrases.shape[1]):
-            offset = rarest[row, step]
+
+        def stands(row, place, doc, offset):
+            """Where the phrase's word at ``offset`` stands within its bounds, and whether it does."""
             wanted = place + offset - rarest[row, 0]
             low = np.maximum(wanted - slop, self.starts[doc])
             high = np.minimum(wanted + slop, self.starts[doc + 1] - 1)
             base = term[row, offset] << 32
             found = np.searchsorted(self.postings, base + low)
             there = self.postings[np.minimum(found, len(self.postings) - 1)]
-            good = ((found < len(self.postings)) & (low <= high) & (there >= base + low) & (there <= base + high)) | ~used[row, offset]
+            good = (found < len(self.postings)) & (low <= high) & (there >= base + low) & (there <= base + high)
+            return there & 0xFFFFFFFF, good
+
+        for step in range(1, phrases.shape[1]):
+            offset = rarest[row, step]
+            good = stands(row, place, doc, offset)[1] | ~used[row, offset]
             row, place, doc = row[good], place[good], doc[good]
-        return alive[row], doc, place - rarest[row, 0]
+        covered = []
+        for offset in range(phrases.shape[1]):
+            own = used[row, offset]
+            there = stands(row[own], place[own], doc[own], offset)[0]
+            covered.append(np.where(rarest[row[own], 0] == offset, place[own], there))
+        return alive[row], doc, np.unique(np.concatenate(covered))
 
 
 def phrase_windows(texts: pa.Array, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,8 +125,9 @@ def phrase_windows(texts: pa.Array, size: int = WINDOW_WORDS) -> tuple[np.ndarra
 
 
 def item_blocks(items: DataFrame, item_id: str, text: str):
-    """The items in blocks of a bounded number of rows."""
-    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
+    """The items in blocks of about :data:`BLOCK_TEXT` bytes; a longer item stays whole."""
+    size = items.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK_TEXT))
     named = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), F.col(text).alias("text"))
     for block in range(blocks):
         part = named.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) if blocks > 1 else named
@@ -140,16 +153,13 @@ def phrase_matches(index: DataFrame, items: DataFrame, item_id: str = "item_id",
                 for at in range(batch.num_rows):
                     row = batch.slice(at, 1).to_pylist()[0]
                     segment = Segment(row["starts"], row["terms"], row["counts"], row["gaps"])
-                    phrase, doc, start = segment.find(phrases, lengths, slop)
+                    phrase, doc, words = segment.find(phrases, lengths, slop)
                     docs = len(row["ids"])
                     hit: list[list[int]] = [[] for _ in range(docs)]
                     named: list[list[str]] = [[] for _ in range(docs)]
                     pairs = np.unique(doc * len(names) + owner[phrase]) if len(doc) else doc
                     for d, item in zip((pairs // max(len(names), 1)).tolist(), (pairs % max(len(names), 1)).tolist()):
                         named[d].append(names[item])
-                    width = lengths[phrase]
-                    words = np.repeat(start, width) + np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
-                    words = np.unique(words)
                     owner_doc = np.searchsorted(segment.starts, words, "right") - 1
                     for d in np.unique(owner_doc).tolist():
                         hit[d] = (words[owner_doc == d] - segment.starts[d]).tolist()

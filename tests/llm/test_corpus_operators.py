@@ -123,6 +123,31 @@ def test_proximity_matches_allow_words_between(spark):
     assert found(0) == {1} and found(1) == {1, 2}
 
 
+@pytest.mark.parametrize("slop", [0, 1, 2])
+@pytest.mark.parametrize("block", [phrase_index.BLOCK_TEXT, 70])
+def test_proximity_hits_equal_a_plain_search(spark, monkeypatch, slop, block):
+    monkeypatch.setattr(phrase_index, "BLOCK_TEXT", block)
+    draw = random.Random(3)
+    texts = [[draw.choice("abcdefgh") for _ in range(draw.randint(0, 12))] for _ in range(60)] + [["x", "b", "y", "a"], ["x", "b", "y"]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    items = {"one": ["x", "y"], "two": ["a", "b", "c"], "three": ["h", "g"]}
+    table = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id string, text string")
+    seen = {w: sum(t.count(w) for t in texts) for w in "abcdefghxy"}
+    got = {}
+    for row in phrase_index.phrase_matches(phrase_index.build_index(docs), table, slop=slop).collect():
+        got.setdefault(row.id, set()).update(row.hits)
+    for k, text in enumerate(texts):
+        want = set()
+        for phrase in items.values():
+            rare = min(range(len(phrase)), key=lambda i: seen[phrase[i]])
+            for start in (p for p, w in enumerate(text) if w == phrase[rare]):
+                near = lambda i: [p for p in range(len(text)) if text[p] == phrase[i] and abs(p - start - i + rare) <= slop]
+                places = [[start] if i == rare else near(i) for i in range(len(phrase))]
+                if all(places):
+                    want |= {p[0] for p in places}
+        assert got[k] == want
+
+
 def test_matches_in_tables_read_by_many_tasks(spark):
     docs = spark.createDataFrame([(7, "red green blue"), (7, "blue"), (8, "green")], "doc_id long, text string").coalesce(1)
     items = spark.createDataFrame([("x", "red green blue")], "item_id string, text string")
