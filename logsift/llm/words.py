@@ -78,6 +78,18 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[starts[0] : starts[-1]], starts - starts[0]
 
 
+def _modulo_prime(values: np.ndarray) -> np.ndarray:
+    """``values % PRIME``, which numpy computes several times slower than this."""
+    return values - values // PRIME * PRIME
+
+
+def _word_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum over each word's bytes, from where each word starts. Separators are 0, so a word's sum runs to the next word."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return np.diff(sums[first], append=sums[-1:])
+
+
 def hash_words(
     column: pa.Array | pa.ChunkedArray, codes: np.ndarray = SPACED, spans: bool = False
 ) -> tuple[np.ndarray, ...]:
@@ -90,36 +102,38 @@ def hash_words(
     hashes, begins, ends = [], [], []
     at = 0
     while at < len(raw):
-        end, size = min(at + BLOCK_BYTES, len(raw)), BLOCK_BYTES
-        while end < len(raw):  # cut where no word is cut: behind a separator or where a text starts
-            gaps = np.flatnonzero(codes[raw[at:end]] == 0)
+        size = BLOCK_BYTES
+        while True:  # cut where no word is cut: behind a separator or where a text starts
+            end = min(at + size, len(raw))
+            code = codes.take(raw[at:end], mode="clip")
+            inside = np.zeros(len(code) + 2, bool)
+            np.not_equal(code, 0, out=inside[1:-1])
+            if end == len(raw):
+                break
             text = starts[np.searchsorted(starts, end, "right") - 1]
-            cut = max(at + int(gaps[-1]) + 1 if len(gaps) else at, int(text))
+            cut = max(end - int(np.argmin(inside[-2::-1])), int(text))  # inside[0] is always a gap
             if cut > at:
-                end = cut
+                code, inside, end = code[: cut - at], inside[: cut - at + 2], cut
+                inside[-1] = False
                 break
             size *= 2
-            end = min(at + size, len(raw))
-        code = codes[raw[at:end]]
-        inside = np.zeros(len(code) + 2, bool)
-        inside[1:-1] = code != 0
         first = inside[1:-1] & ~inside[:-2]
-        last = inside[1:-1] & ~inside[2:]
         edges = starts[np.searchsorted(starts, at) : np.searchsorted(starts, end)] - at
         first[edges] = inside[1:-1][edges]
-        edges = edges[edges > 0] - 1
-        last[edges] = inside[1:-1][edges]
-        first, last = np.flatnonzero(first), np.flatnonzero(last) + 1
-        up, down, prime_up, prime_down = _power_tables(size)
-        sums = np.zeros(len(code) + 1, np.uint64)
-        np.cumsum(code * up[: len(code)], out=sums[1:])
-        found = (sums[last] - sums[first]) * down[first]
-        np.cumsum((code >> np.uint64(33)) * prime_up[: len(code)] % PRIME, out=sums[1:])
-        second = (sums[last] - sums[first]) % PRIME * prime_down[first] % PRIME
-        hashes.append(mix(found ^ second * np.uint64(_BASE)))
+        first = np.flatnonzero(first)
         begins.append(first + at)
         if spans:
-            ends.append(last + at)
+            last = inside[1:-1] & ~inside[2:]
+            edges = edges[edges > 0] - 1
+            last[edges] = inside[1:-1][edges]
+            ends.append(np.flatnonzero(last) + 1 + at)
+        up, down, prime_up, prime_down = _power_tables(size)
+        found = _word_sums(code * up[: len(code)], first) * down[first]
+        code >>= np.uint64(33)
+        code *= prime_up[: len(code)]
+        code = (code & PRIME) + (code >> np.uint64(31))  # the same modulo the prime, as that is 2**31 - 1
+        second = _modulo_prime(_modulo_prime(_word_sums(code, first)) * prime_down[first])
+        hashes.append(mix(found ^ second * np.uint64(_BASE)))
         at = end
     begin = np.concatenate(begins) if begins else np.zeros(0, np.int64)
     out = (np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.searchsorted(begin, starts))

@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -299,6 +300,24 @@ def test_language_model_equals_the_rule_written_out(spark, monkeypatch, word_sha
         assert abs(row.score - want) < 1e-6 * max(1, abs(want))
 
 
+def test_language_model_keeps_only_the_tables_that_scoring_reads(spark, monkeypatch, tmp_path):
+    """Counts and states are off the disk before texts are scored, and scores can be read more than once without them."""
+    made = lambda spark, purpose: str(tmp_path / purpose)
+    monkeypatch.setattr(suffix_tree_lm, "fresh_dir", made)
+    docs = spark.createDataFrame([(k, f"red fox ran home {k % 9}") for k in range(60)], "doc_id long, text string")
+    scores = suffix_tree_lm.suffix_tree_scores(docs)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["rare-words", "run-amounts"]
+    assert sorted(scores.collect()) == sorted(scores.collect())
+
+
+def test_distinct_runs_keep_their_counts_when_upper_bits_agree():
+    key = np.array([5, 4, 5, -7, 4, 5, 1 << 60, -7, 6], np.int64)
+    place, n = suffix_tree_lm.distinct(key)
+    totals = {int(k): int(n[key[place] == k].sum()) for k in key}
+    assert totals == {5: 3, 4: 2, -7: 2, 1 << 60: 1, 6: 1}
+    assert [len(part) for part in suffix_tree_lm.distinct(key[:0])] == [0, 0]
+
+
 @pytest.mark.parametrize("score, target", [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_classifiers_find_held_out_documents(spark, score, target):
     draw = random.Random(3)
