Remove copies before a record is repeated for each request

Symptom: report_suite_by_request spilled to disk, because tasks held each log record once for every stored request while they removed re-delivered copies.
Evidence: over 8 million lines with a 3 GB heap it spilled 946 MB and shuffled 616 MB. Over 2 million lines it shuffled 173 MB, and the largest task held 218 MB.
Fix: a record stays one row, with its answers to all patterns and intervals, until copies are gone. It becomes one row per request after that. This relies on re-deliveries being exact copies, as all jobs do.
Effect: at 1 GB of input CPU 1890 -> 1316 s, shuffle 1.54 -> 0.70 GB, spill 2.03 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 77 -> 48 s, peak JVM execution memory of a task 906 -> 604 MB; at 6 GB of input CPU 9270 -> 6153 s, shuffle 9.22 -> 4.17 GB, spill 6.44 -> 0.00 GB, read 9.39 -> 9.39 GB, longest task 86 -> 72 s, peak JVM execution memory of a task 638 -> 571 MB; with hot keys, at 1 GB of input CPU 1914 -> 1261 s, shuffle 1.54 -> 0.70 GB, spill 1.86 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 74 -> 51 s, peak JVM execution memory of a task 906 -> 604 MB.

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -201,32 +203,37 @@ def request_level_distribution(lines: DataFrame, reqs: Sequence[Request]) -> Dat
 
 
 def request_suite_facts(lines: DataFrame, reqs: Sequence[Request]) -> DataFrame:
-    """Per-request suite facts: every match counts for the hourly reports, the first for the rest."""
+    """Per-request suite facts: every match counts for the hourly reports, the first for the rest.
+
+    Copies are removed while a record is still one row, with the answers to
+    all patterns and intervals. Only then does it become one row per request,
+    so the tasks that remove copies hold each record once, however many
+    requests run.
+    """
     from logsift.operators.suite import suite_facts
 
     parts = []
     for grammar in sorted({r.grammar for r in reqs}):
         group = [r for r in reqs if r.grammar == grammar]
-        recs = records(lines, grammar, all_matches=True)
+        patterns = sorted({r.pattern for r in group})
+        intervals = sorted({(r.start_time, r.end_time) for r in group})
+        answers = F.array(*[F.col("message").rlike(p) for p in patterns], *[inside_interval(*i) for i in intervals])
+        recs = records(lines, grammar, all_matches=True).where(reduce(or_, map(level_ok, group)))
+        facts = suite_facts(
+            recs.withColumn("answers", answers), group=("answers",), record_key=("line_id", "record_no")
+        )
 
         def flags(req: Request):
+            interval = len(patterns) + intervals.index((req.start_time, req.end_time))
             return level_ok(req), {
-                "matches": F.col("message").rlike(req.pattern),
-                "inside": inside_interval(req.start_time, req.end_time),
+                "matches": F.col("answers")[patterns.index(req.pattern)],
+                "inside": F.col("answers")[interval],
             }
 
-        tagged = tag_requests(recs, group, flags)
+        first = (F.col("record_no") == 1).alias("first")
         parts.append(
-            suite_facts(
-                tagged,
-                F.col("matches"),
-                F.col("inside"),
-                group=("request_id",),
-                first_record=F.col("record_no") == 1,
-                record_key=("line_id", "record_no"),
+            tag_requests(facts, group, flags).select(
+                "request_id", "level", "hour", "matches", "inside", first, "logger_len"
             )
         )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union
+    return reduce(DataFrame.unionByName, parts)

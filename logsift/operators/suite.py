@@ -25,8 +25,8 @@ REPORT_NAMES = ("job1", "job2", "job2a", "job3", "job4")
 
 def suite_facts(
     events: DataFrame,
-    matches: Column,
-    inside: Column,
+    matches: Column | None = None,
+    inside: Column | None = None,
     group: Sequence[str] = (),
     first_record: Column | None = None,
     record_key: Sequence[str] = ("line_id",),
@@ -40,6 +40,8 @@ def suite_facts(
     ``hour`` is the hour's text (default: the time's first two characters)
     and ``measured`` the field whose length job4 reports. Without a
     ``record_key`` every row counts, so nothing is shuffled to remove copies.
+    ``matches`` and ``inside`` are left out for records that several requests
+    share; ``group`` then carries the column that tells them for each request.
     """
     first = first_record if first_record is not None else F.lit(True)
     facts = events.select(
@@ -47,8 +49,7 @@ def suite_facts(
         *group,
         "level",
         (hour_text() if hour is None else hour).alias("hour"),
-        matches.alias("matches"),
-        inside.alias("inside"),
+        *[flag.alias(name) for name, flag in (("matches", matches), ("inside", inside)) if flag is not None],
         first.alias("first"),
         nonspace_length(measured).alias("logger_len"),
     )

@@ -117,3 +117,50 @@ def test_suite_by_request_equals_one_run_per_request(spark, stored, scratch):
         }
         assert got == want, req.name
         assert os.path.isdir(os.path.join(scratch, req.out_dir.lstrip("/"), "job2a"))
+
+
+# Made-up lines: two records glued together, a copy of a line, and lines without an event.
+LINE = "10:20:30.400 [main] {} Shop$ - {}"
+ODD_LINES = [
+    (1, LINE.format("INFO", "paid")),
+    (1, LINE.format("INFO", "paid")),
+    (2, LINE.format("ERROR", "refused ") + LINE.format("INFO", "paid")),
+    (3, None),
+    (4, ""),
+    (5, LINE.format("DEBUG", "")),
+]
+GLUED = r"(\d\d:\d\d:\d\d\.\d{3}) \[(.*?)\] ([A-Z]+) ([A-Za-z]+)\$ - (.*?)(?=\d\d:|$)"
+
+
+def _request(request_id, pattern, start, end, levels=None):
+    return rq.Request(request_id, str(request_id), GLUED, pattern, start, end, levels, None, f"/r/{request_id}")
+
+
+def test_suite_facts_of_requests_that_share_records(spark):
+    lines = spark.createDataFrame(ODD_LINES, "line_id long, value string")
+    reqs = [
+        _request(1, "paid", "10:00:00.000", "11:00:00.000"),
+        _request(2, "refused", "10:00:00.000", "11:00:00.000", ("ERROR",)),
+        _request(3, "paid", "11:00:00.000", "12:00:00.000", ("INFO", "ERROR")),
+    ]
+    facts = rq.request_suite_facts(lines, reqs)
+    got = facts.select("request_id", "level", "hour", "matches", "inside", "first", "logger_len").collect()
+    assert sorted(tuple(r) for r in got) == [
+        (1, "DEBUG", "10", False, True, True, 4),
+        (1, "ERROR", "10", False, True, True, 4),
+        (1, "INFO", "10", True, True, False, 4),
+        (1, "INFO", "10", True, True, True, 4),
+        (2, "ERROR", "10", True, True, True, 4),
+        (3, "ERROR", "10", False, False, True, 4),
+        (3, "INFO", "10", True, False, False, 4),
+        (3, "INFO", "10", True, False, True, 4),
+    ]
+
+
+def test_copies_are_removed_before_records_are_repeated_per_request(spark):
+    lines = spark.createDataFrame(ODD_LINES, "line_id long, value string")
+    facts = rq.request_suite_facts(lines, [_request(i, "paid", "10:00:00.000", "11:00:00.000") for i in (1, 2)])
+    steps = facts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    per_request = next(i for i, step in enumerate(steps) if "Generate explode" in step)
+    removal = next(i for i, step in enumerate(steps) if "Aggregate" in step)
+    assert per_request < removal  # a plan lists its last step first
