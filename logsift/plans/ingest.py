@@ -279,9 +279,12 @@ def ingest_until_current(
     ``files_per_run`` caps a run's files.
     """
     state_dir = state_dir or fresh_dir(spark, "ingest")
-    for until in [*(cuts or []), None]:
-        while ingest_increment(spark, tables_dir, state_dir, files_per_run, until):
+    for until in cuts or []:
+        # Without a cap one run takes every file up to its cut, so there is nothing to look for again.
+        while ingest_increment(spark, tables_dir, state_dir, files_per_run, until) and files_per_run:
             pass
+    while ingest_increment(spark, tables_dir, state_dir, files_per_run):
+        pass
     return committed(spark, state_dir)
 
 

@@ -68,6 +68,27 @@ def test_runs_end_at_arrival_cuts_and_equal_the_full_build(spark, folder, tmp_pa
         assert not any(span["first"] < cut <= span["last"] for cut in cuts)
 
 
+def test_each_cut_is_looked_up_once_without_a_cap(spark, folder, tmp_path, monkeypatch):
+    looks, real = [], ingest.next_run
+    monkeypatch.setattr(ingest, "next_run", lambda *args: looks.append(args[-1]) or real(*args))
+    cuts = ingest.arrival_cuts(tables.log_files(spark, folder), 4)
+    ingest.ingest_until_current(spark, folder, str(tmp_path / "state"), cuts=cuts)
+    assert looks == [*cuts, None, None]  # the last look finds that no file is pending
+
+
+def test_runs_keep_null_texts_and_dates_and_drop_copies(spark, tmp_path):
+    event = "10:00:00.000 [main] INFO  App$ - started"
+    lines, files = make_tables(spark, [(1, 1, event), (1, 1, event), (2, 2, None), (3, 2, event), (4, 3, "")])
+    files = files.withColumn("log_date", F.when(F.col("file_id") != 2, F.col("log_date")))
+    tables_dir = write_tables(spark, str(tmp_path / "t"), lines, files)
+    state = str(tmp_path / "state")
+    got = ingest.ingest_until_current(spark, tables_dir, state, files_per_run=1)
+    assert sorted((r.line_id, r.log_date is None) for r in got.collect()) == [(1, False), (3, True)]
+    assert _rows(got) == _rows(ingest.build_event_table(spark, tables_dir, str(tmp_path / "full")))
+    aside, full = ingest.committed(spark, state, "quarantine"), ingest.quarantined(spark, str(tmp_path / "full"))
+    assert _rows(aside) == _rows(full)
+
+
 def test_event_table_rerun_replaces_output(spark, folder, tmp_path):
     out = str(tmp_path / "table")
     first = ingest.build_event_table(spark, folder, out).count()
